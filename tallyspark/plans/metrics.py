@@ -19,11 +19,15 @@ def _count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
 
 
-def stage_counts(p: BillingPipeline) -> DataFrame:
+def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None) -> DataFrame:
     """Thirteen (stage, row_count) rows from rows read to facts stored.
 
-    Scans are counted with their parse failures in the same pass.
+    Scans are counted with their parse failures in the same pass. ``stored``
+    may supply already written tables ('clients_rejected', 'clients_loaded',
+    'invoices_rejected', 'invoices_loaded', 'facts', 'facts_rejected') so
+    that they are counted from storage instead of being recomputed.
     """
+    stored = stored or {}
     c, i = p.clients, p.invoices
     client_scan = c.scanned.agg(
         F.count(F.lit(1)).alias("read"),
@@ -45,13 +49,13 @@ def stage_counts(p: BillingPipeline) -> DataFrame:
     parts = [scan_rows,
              _count(c.normalized, "client_rows_file_deduped"),
              _count(c.merged, "clients_merged"),
-             _count(c.rejects, "clients_rejected"),
-             _count(c.golden, "clients_loaded"),
+             _count(stored.get("clients_rejected", c.rejects), "clients_rejected"),
+             _count(stored.get("clients_loaded", c.golden), "clients_loaded"),
              _count(i.file_deduped, "invoice_rows_file_deduped"),
-             _count(i.rejects, "invoices_rejected"),
-             _count(i.invoices, "invoices_loaded"),
-             _count(p.facts, "facts"),
-             _count(i.fact_rejects, "facts_rejected")]
+             _count(stored.get("invoices_rejected", i.rejects), "invoices_rejected"),
+             _count(stored.get("invoices_loaded", i.invoices), "invoices_loaded"),
+             _count(stored.get("facts", p.facts), "facts"),
+             _count(stored.get("facts_rejected", i.fact_rejects), "facts_rejected")]
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
