@@ -1,0 +1 @@
+"""Continuous invoice ingestion with Structured Streaming."""
