@@ -1,11 +1,12 @@
 """Reading the mixed date shapes found in the feeds.
 
-The trimmed text is classified by shape with anchored regular expressions
-(the shapes are mutually exclusive), its numbers and month name are taken
-from one tokenising pass, and the fields are checked for a real calendar
-date and time of day. ``M/d/yyyy`` and ``d/M/yyyy`` share a shape: month
-first is tried first, day first only when month first is not a real date.
-Values with an offset are converted to UTC.
+Each accepted shape is an anchored regular expression (which fixes the
+digit counts, e.g. four-digit years) paired with a Spark datetime pattern,
+which checks that the date and time of day really exist. The first shape
+that yields a real date wins, so ``03/04/2018`` reads month first and
+``25/04/2018`` falls through to day first. Texts without an offset are read
+as UTC and ISO texts with an offset are converted to UTC; the session time
+zone never matters.
 """
 
 from __future__ import annotations
@@ -15,113 +16,34 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.text import trim_whitespace
 
-# English month abbreviations, matched in any letter case.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
-
-# The accepted shapes, in the order they are tried.
-SHAPE_YMD_DASH = r"^\d{4}-\d{1,2}-\d{1,2}$"                         # yyyy-M-d
-SHAPE_SLASH_YEAR_LAST = r"^\d{1,2}/\d{1,2}/\d{4}$"                  # M/d/yyyy, then d/M/yyyy
-SHAPE_YMD_SLASH = r"^\d{4}/\d{1,2}/\d{1,2}$"                        # yyyy/M/d
-SHAPE_MON_D_Y = r"^[A-Za-z]{3} \d{1,2}, \d{4}$"                     # MMM d, yyyy
-SHAPE_D_MON_Y = r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"                      # d-MMM-yyyy
-SHAPE_YMD_SLASH_TIME = r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}:\d{2}$"   # yyyy/M/d H:mm:ss
-SHAPE_YMD_DASH_TIME = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$"    # yyyy-M-d H:mm:ss
-SHAPE_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"  # ISO, optional offset
-
-
-def _days_in_month(year: Column, month: Column) -> Column:
-    ok = year.between(1, 9999) & month.between(1, 12)
-    return F.when(ok, F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-
-
-def _real_date(year: Column, month: Column, day: Column) -> Column:
-    return F.coalesce(day.between(F.lit(1), _days_in_month(year, month)), F.lit(False))
-
-
-def date_text(col: Column) -> Column:
-    """The trimmed text a date is read from."""
-    return trim_whitespace(col)
-
-
-def date_tokens(text: Column) -> Column:
-    """Runs of digits and runs of letters of a date text, in order."""
-    return F.regexp_extract_all(text, F.lit(r"([0-9]+|[A-Za-z]+)"), 1)
-
-
-def with_date_seconds(df: DataFrame, source: str, out: str) -> DataFrame:
-    """Add ``out``: UTC epoch seconds read from column ``source``.
-
-    The work is staged over three projections (text and tokens, then the
-    date and time fields, then the checked seconds) so that each expression
-    refers to columns rather than repeating the expressions it builds on.
-    """
-    staged = df.withColumn("_dt_text", date_text(F.col(source))) \
-        .withColumn("_dt_tokens", date_tokens(F.col("_dt_text")))
-    fields = date_fields(F.col("_dt_text"), F.col("_dt_tokens"))
-    for name, expr in fields.items():
-        staged = staged.withColumn(f"_dt_{name}", expr)
-    parts = {name: F.col(f"_dt_{name}") for name in fields}
-    return staged.withColumn(out, seconds_from_fields(parts)).drop(
-        "_dt_text", "_dt_tokens", *[f"_dt_{n}" for n in fields])
+# Accepted shapes in the order they are tried: (guard regex, Spark pattern).
+# Month abbreviations are English and matched in any letter case.
+DATE_SHAPES = (
+    (r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "M/d/yyyy"),
+    (r"^\d{1,2}/\d{1,2}/\d{4}$", "d/M/yyyy"),
+    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
+    (r"^[A-Za-z]{3} \d{1,2}, \d{4}$", "MMM d, yyyy"),
+    (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "d-MMM-yyyy"),
+    (r"^\d{4}/\d{1,2}/\d{1,2} \d{1,2}:\d{2}:\d{2}$", "yyyy/M/d H:mm:ss"),
+    (r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{2}:\d{2}$", "yyyy-M-d H:mm:ss"),
+)
+# ISO date and time with an optional offset (Z or +HH:MM / -HH:MM).
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?$"
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
 
 
 def parse_feed_epoch_seconds(col: Column) -> Column:
-    """UTC epoch seconds of a raw date text (time of day kept), or NULL.
-
-    A single-expression form for ad-hoc use; jobs use :func:`with_date_seconds`.
-    """
-    text = date_text(col)
-    return seconds_from_fields(date_fields(text, date_tokens(text)))
-
-
-def date_fields(text: Column, tokens: Column) -> dict[str, Column]:
-    """Year, month, day, time of day and offset read by the text's shape."""
-    def num(i: int) -> Column:
-        return F.try_element_at(tokens, F.lit(i + 1)).try_cast("int")
-
-    def month_name(i: int) -> Column:
-        names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-        return F.array_position(names, F.lower(F.try_element_at(tokens, F.lit(i + 1)))).cast("int")
-
-    ymd_first = text.rlike(SHAPE_YMD_DASH) | text.rlike(SHAPE_YMD_SLASH)
-    with_time = text.rlike(SHAPE_YMD_SLASH_TIME) | text.rlike(SHAPE_YMD_DASH_TIME)
-    iso = text.rlike(SHAPE_ISO)
-    slash = text.rlike(SHAPE_SLASH_YEAR_LAST)
-    mon_d_y = text.rlike(SHAPE_MON_D_Y)
-    d_mon_y = text.rlike(SHAPE_D_MON_Y)
-
-    year_first = ymd_first | with_time | iso
-    month_first_ok = _real_date(num(2), num(0), num(1))
-    sign = F.regexp_extract(text, r"([+-])\d{2}:\d{2}$", 1)
-    has_offset = iso & (sign != "")
-    return {
-        "year": F.when(year_first, num(0)).when(slash | mon_d_y | d_mon_y, num(2)),
-        "month": (F.when(year_first, num(1))
-                  .when(slash, F.when(month_first_ok, num(0)).otherwise(num(1)))
-                  .when(mon_d_y, month_name(0)).when(d_mon_y, month_name(1))),
-        "day": (F.when(year_first, num(2))
-                .when(slash, F.when(month_first_ok, num(1)).otherwise(num(0)))
-                .when(mon_d_y, num(1)).when(d_mon_y, num(0))),
-        # ISO text has a 'T' token between date and time.
-        "hour": F.when(with_time, num(3)).when(iso, num(4)).otherwise(F.lit(0)),
-        "minute": F.when(with_time, num(4)).when(iso, num(5)).otherwise(F.lit(0)),
-        "second": F.when(with_time, num(5)).when(iso, num(6)).otherwise(F.lit(0)),
-        "offset_hours": F.when(has_offset, num(7)).otherwise(F.lit(0)),
-        "offset_minutes": F.when(has_offset, num(8)).otherwise(F.lit(0)),
-        "offset_sign": F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)),
-    }
-
-
-def seconds_from_fields(f: dict[str, Column]) -> Column:
-    """Checked UTC epoch seconds from date fields, NULL if not a real date."""
-    valid = (_real_date(f["year"], f["month"], f["day"]) & f["hour"].between(0, 23)
-             & f["minute"].between(0, 59) & f["second"].between(0, 59)
-             & f["offset_hours"].between(0, 23) & f["offset_minutes"].between(0, 59))
-    offset = f["offset_sign"] * (f["offset_hours"] * 3600 + f["offset_minutes"] * 60)
-    seconds = (F.unix_date(F.make_date(f["year"], f["month"], f["day"])).cast("long") * 86400
-               + f["hour"] * 3600 + f["minute"] * 60 + f["second"] - offset)
-    return F.when(valid, seconds)
+    """UTC epoch seconds of a raw date text (time of day kept), or NULL."""
+    text = trim_whitespace(col)
+    readings = [
+        F.when(text.rlike(guard), F.unix_seconds(
+            F.try_to_timestamp(F.concat(text, F.lit(" +00:00")), F.lit(pattern + " XXX"))))
+        for guard, pattern in DATE_SHAPES]
+    iso = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    readings.append(F.when(text.rlike(ISO_SHAPE),
+                           F.unix_seconds(F.try_to_timestamp(iso, F.lit(ISO_PATTERN)))))
+    return F.coalesce(*readings)
 
 
 def epoch_seconds_to_date(seconds: Column) -> Column:
@@ -132,3 +54,42 @@ def epoch_seconds_to_date(seconds: Column) -> Column:
 def parse_feed_date(col: Column) -> Column:
     """Calendar date (UTC) of a raw date text, or NULL when it cannot be read."""
     return epoch_seconds_to_date(parse_feed_epoch_seconds(col))
+
+
+def date_dictionary(texts: DataFrame, source: str) -> DataFrame:
+    """``(raw_date_text, seconds)`` for each distinct non-NULL text of column
+    ``source``."""
+    distinct = texts.select(F.col(source).alias("raw_date_text")).where(
+        F.col("raw_date_text").isNotNull()).distinct()
+    return distinct.select("raw_date_text", parse_feed_epoch_seconds(F.col("raw_date_text")).alias("seconds"))
+
+
+def with_date_seconds(df: DataFrame, source: str, out: str,
+                      texts: DataFrame | None = None) -> DataFrame:
+    """Add ``out``: UTC epoch seconds read from column ``source``.
+
+    Date texts repeat heavily (a few calendar years in a dozen shapes), so a
+    batch reads each distinct text once and joins the readings back; the
+    dictionary is bounded by the calendar, not by the row count, and is
+    broadcast. ``texts`` (with the same ``source`` column) may name a
+    cheaper frame to collect the distinct texts from, such as the raw scan
+    of which ``df`` is a filtered part. A stream reads each row directly.
+    """
+    if df.isStreaming:
+        return df.withColumn(out, parse_feed_epoch_seconds(F.col(source)))
+    from tallyspark.operators.joins import lookup_join
+
+    lookup = date_dictionary(texts if texts is not None else df, source).withColumnRenamed("seconds", out)
+    return lookup_join(df, source, lookup, "raw_date_text")
+
+
+def unreadable_date_counts(df: DataFrame, column: str) -> DataFrame:
+    """One row ``(texts, unreadable)``: non-NULL texts of ``column`` and how
+    many of them cannot be read as a date. Texts are counted per distinct
+    value first (combined before the shuffle), then each is read once."""
+    counts = df.groupBy(F.col(column).alias("raw_date_text")).agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("raw_date_text").isNotNull())
+    read = counts.withColumn("seconds", parse_feed_epoch_seconds(F.col("raw_date_text")))
+    return read.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("texts"),
+                    F.coalesce(F.sum(F.when(F.col("seconds").isNull(), F.col("n"))), F.lit(0))
+                    .cast("long").alias("unreadable"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.operators.joins import null_salt
+
 COST_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(10,2)"
 
@@ -72,17 +74,6 @@ def price_invoices(invoices: DataFrame, rates: RateSheet) -> DataFrame:
                          cost(F.col("amount"), F.col("rate_per_unit")).alias("calculated_cost"))
 
 
-# NULL join keys never match, but they all hash to the same shuffle
-# partition. Rows with a NULL key get a salt bucket from their invoice id so
-# they spread evenly; the client side only carries salt 0.
-NULL_KEY_BUCKETS = 1024
-
-
-def _null_salt(key: Column, spread_by: Column) -> Column:
-    return F.when(key.isNull(), F.pmod(F.xxhash64(spread_by), F.lit(NULL_KEY_BUCKETS))) \
-        .otherwise(F.lit(0)).cast("int")
-
-
 def match_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """Left join of invoices to clients on 'ids equal OR names equal'.
 
@@ -102,8 +93,8 @@ def match_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """
     inv_cols = invoices.columns
     ccols = clients.columns
-    inv = (invoices.withColumn("_id_salt", _null_salt(F.col("client_id"), F.col("invoice_id")))
-           .withColumn("_name_salt", _null_salt(F.col("client_name"), F.col("invoice_id"))))
+    inv = (invoices.withColumn("_id_salt", null_salt(F.col("client_id"), F.col("invoice_id")))
+           .withColumn("_name_salt", null_salt(F.col("client_name"), F.col("invoice_id"))))
     by_id = clients.select(*[F.col(c).alias(f"i_{c}") for c in ccols], F.lit(0).alias("_i_salt"))
     first_holder = F.min("client_id").over(Window.partitionBy("client_name"))
     by_name = clients.where(F.col("client_name").isNotNull()).select(

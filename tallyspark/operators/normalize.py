@@ -56,11 +56,14 @@ def normalize_clients(raw: DataFrame) -> DataFrame:
             .select("source_file", "line_no", *CLIENT_COLUMNS))
 
 
-def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
+def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False,
+                       date_texts: DataFrame | None = None) -> DataFrame:
     """Clean each raw invoice row (no de-duplication). With ``keep_raw_date``
-    the raw date text is carried along as ``raw_invoice_date``."""
+    the raw date text is carried along as ``raw_invoice_date``; ``date_texts``
+    may give the frame whose ``invoice_date`` texts the date dictionary is
+    built from (see :func:`with_date_seconds`)."""
     extra = [F.col("invoice_date").alias("raw_invoice_date")] if keep_raw_date else []
-    return with_date_seconds(raw, "invoice_date", "_date_seconds").select(
+    return with_date_seconds(raw, "invoice_date", "_date_seconds", date_texts).select(
         "source_file", "line_no", "layout",
         F.upper("invoice_id").alias("invoice_id"),
         F.upper("client_id").alias("client_id"),

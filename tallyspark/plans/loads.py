@@ -84,8 +84,15 @@ class InvoiceLoad:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """First row per invoice id by source file then line number."""
-        return first_invoice_rows(self.cleaned)
+        """First row per invoice id by source file then line number, cleaned.
+
+        Only the id is cleaned before the de-duplication shuffle; the costly
+        cleaning of dates, amounts and names runs after it, on the surviving
+        rows only and spread over all shuffle partitions.
+        """
+        keyed = self.scanned.withColumn("invoice_id", F.upper("invoice_id"))
+        return clean_invoice_rows(first_invoice_rows(keyed), keep_raw_date=True,
+                                  date_texts=self.scanned.select("invoice_date"))
 
     @cached_property
     def kept_checked(self) -> DataFrame:
@@ -94,7 +101,9 @@ class InvoiceLoad:
     @cached_property
     def rejects(self) -> DataFrame:
         """Rows without an id plus kept rows that break a rule."""
-        no_id = check_invoices(self.cleaned.where(F.col("invoice_id").isNull()))
+        no_id_raw = self.scanned.where(F.col("invoice_id").isNull())
+        no_id = check_invoices(clean_invoice_rows(no_id_raw, keep_raw_date=True,
+                                                  date_texts=self.scanned.select("invoice_date")))
         return invoice_rejects(no_id.unionByName(self.kept_checked))
 
     @cached_property

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions import amount_failed, parse_feed_date
+from tallyspark.functions import amount_failed
+from tallyspark.functions.dates import unreadable_date_counts
 from tallyspark.plans.pipeline import BillingPipeline
 
 STAGES = (
@@ -23,32 +24,28 @@ def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None)
     """Thirteen (stage, row_count) rows from rows read to facts stored.
 
     Scans are counted with their parse failures in the same pass. ``stored``
-    may supply already written tables ('clients_rejected', 'clients_loaded',
+    may supply already written tables ('clients_merged', 'clients_rejected', 'clients_loaded',
     'invoices_rejected', 'invoices_loaded', 'facts', 'facts_rejected') so
     that they are counted from storage instead of being recomputed.
     """
     stored = stored or {}
     c, i = p.clients, p.invoices
-    client_scan = c.scanned.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("created_at").isNotNull() & parse_feed_date(F.col("created_at")).isNull())
-        .alias("bad_dates"))
-    invoice_scan = i.scanned.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("invoice_date").isNotNull() & parse_feed_date(F.col("invoice_date")).isNull())
-        .alias("bad_dates"),
-        F.count_if(amount_failed(F.col("amount"))).alias("bad_amounts"))
+    client_scan = c.scanned.agg(F.count(F.lit(1)).alias("read"))
+    invoice_scan = i.scanned.agg(F.count(F.lit(1)).alias("read"),
+                                 F.count_if(amount_failed(F.col("amount"))).alias("bad_amounts"))
+    bad_dates = unreadable_date_counts(c.scanned.select(F.col("created_at").alias("d")).unionByName(
+        i.scanned.select(F.col("invoice_date").alias("d"))), "d")
     def rows(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
         return df.select(F.explode(F.array(*[
             F.struct(F.lit(stage).alias("stage"), F.col(col).alias("row_count"))
             for stage, col in pairs])).alias("r")).select("r.*")
 
-    scan_rows = rows(client_scan, [("client_rows_read", "read"), ("dates_unparsed", "bad_dates")]) \
-        .unionByName(rows(invoice_scan, [("invoice_rows_read", "read"), ("dates_unparsed", "bad_dates"),
-                                         ("amounts_failed", "bad_amounts")]))
+    scan_rows = rows(client_scan, [("client_rows_read", "read")]) \
+        .unionByName(rows(invoice_scan, [("invoice_rows_read", "read"), ("amounts_failed", "bad_amounts")])) \
+        .unionByName(rows(bad_dates, [("dates_unparsed", "unreadable")]))
     parts = [scan_rows,
              _count(c.normalized, "client_rows_file_deduped"),
-             _count(c.merged, "clients_merged"),
+             _count(stored.get("clients_merged", c.merged), "clients_merged"),
              _count(stored.get("clients_rejected", c.rejects), "clients_rejected"),
              _count(stored.get("clients_loaded", c.golden), "clients_loaded"),
              _count(i.file_deduped, "invoice_rows_file_deduped"),
@@ -59,5 +56,4 @@ def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    # dates_unparsed arrives once per scan; add the two.
-    return out.groupBy("stage").agg(F.sum("row_count").cast("long").alias("row_count"))
+    return out

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import analytics
 from tallyspark.operators.facts import FACT_COLUMNS, build_facts
-from tallyspark.operators.quality import check_clients, client_rejects
+from tallyspark.operators.normalize import clean_invoice_rows
+from tallyspark.operators.quality import check_clients, check_invoices, client_rejects
+from tallyspark.operators.quality import fact_rejects as fact_rejects_of
+from tallyspark.operators.quality import invoice_rejects as invoice_rejects_of
+from tallyspark.plans.loads import invoices_table
 from tallyspark.operators.upsert import MASTER_COLUMNS, upsert_clients
 from tallyspark.plans.metrics import stage_counts
 from tallyspark.plans.pipeline import BillingPipeline
@@ -55,23 +59,28 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
     def store(df: DataFrame, name: str, **kw) -> DataFrame:
         return spark.read.parquet(write_snapshot(df, table(name), **kw))
 
+    # Each stage is stored once; later stages read it back, so the raw
+    # feeds are scanned and cleaned only once per table they feed.
     if include_documents:
-        checked = check_clients(document_client_ingest(p.tables))
-        rejected = store(client_rejects(checked), "client_rejects")
-        golden = store(checked.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash"),
-                       "golden_clients")
+        entities = store(check_clients(document_client_ingest(p.tables)), "client_entities")
     else:
-        rejected = store(p.clients.rejects, "client_rejects")
-        golden = store(p.clients.golden, "golden_clients")
+        entities = store(p.clients.checked, "client_entities")
+    rejected = store(client_rejects(entities), "client_rejects")
+    golden = store(entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash"),
+                   "golden_clients")
 
     previous_master = read_snapshot(spark, table("clients"))
     target = previous_master if previous_master is not None else p.tables.client_master
     master = store(upsert_clients(target.select(*MASTER_COLUMNS), golden, F.lit(run_time))
                    .select(*MASTER_COLUMNS), "clients")
 
-    invoices = store(p.invoices.invoices, "invoices")
-    invoice_rejects = store(p.invoices.rejects, "invoice_rejects")
-    fact_rejects = store(p.invoices.fact_rejects, "fact_rejects")
+    candidates = store(p.invoices.kept_checked, "invoice_candidates")
+    valid = candidates.where(F.size("reasons") == 0).drop("reasons")
+    invoices = store(invoices_table(valid), "invoices")
+    no_id = check_invoices(clean_invoice_rows(p.invoices.scanned.where(F.col("invoice_id").isNull()),
+                                              keep_raw_date=True))
+    invoice_rejects = store(invoice_rejects_of(no_id.unionByName(candidates)), "invoice_rejects")
+    fact_rejects = store(fact_rejects_of(valid), "fact_rejects")
 
     facts = read_snapshot(spark, table("invoice_facts"))
     if golden.limit(1).count() > 0 or invoices.limit(1).count() > 0:
@@ -83,8 +92,9 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
         store(analytics.discount_scenario(facts, p.rates), "discount_scenario")
         store(analytics.express_reclassification(facts, p.rates), "express_reclassification")
 
-    stored = {"clients_rejected": rejected, "clients_loaded": golden, "invoices_rejected": invoice_rejects,
-              "invoices_loaded": invoices, "facts_rejected": fact_rejects}
+    stored = {"clients_merged": entities, "clients_rejected": rejected, "clients_loaded": golden,
+              "invoices_rejected": invoice_rejects, "invoices_loaded": invoices,
+              "facts_rejected": fact_rejects}
     if facts is not None:
         stored["facts"] = facts
     store(stage_counts(p, stored).withColumn("run_time", F.lit(run_time).cast("timestamp")), "stage_counts")
