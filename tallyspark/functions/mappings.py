@@ -26,11 +26,17 @@ SHIPMENT_SYNONYMS = {
 STATUS_RANK = {"ACTIVE": 2, "INACTIVE": 1, "UNKNOWN": 0}
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "\\'") + "'"
+
+
 def normalize_status(col: Column) -> Column:
     """Map a raw status or active flag to ACTIVE, INACTIVE or UNKNOWN."""
     s = F.lower(trim_whitespace(col))
-    return (F.when(s.isin(*ACTIVE_WORDS) | s.startswith("active"), F.lit("ACTIVE"))
-            .when(s.isin(*INACTIVE_WORDS) | s.startswith("inact"), F.lit("INACTIVE"))
+    active = F.expr(f"array({', '.join(map(_sql_text, ACTIVE_WORDS))})")
+    inactive = F.expr(f"array({', '.join(map(_sql_text, INACTIVE_WORDS))})")
+    return (F.when(F.array_contains(active, s) | s.startswith("active"), F.lit("ACTIVE"))
+            .when(F.array_contains(inactive, s) | s.startswith("inact"), F.lit("INACTIVE"))
             .otherwise(F.lit("UNKNOWN")))
 
 
@@ -43,10 +49,9 @@ def status_rank(col: Column) -> Column:
 
 
 def _shipment_map() -> Column:
-    return F.create_map(*[
-        x for std, spellings in SHIPMENT_SYNONYMS.items() for s in spellings
-        for x in (F.lit(s), F.lit(std))
-    ])
+    pairs = ", ".join(f"{_sql_text(s)}, {_sql_text(std)}"
+                      for std, spellings in SHIPMENT_SYNONYMS.items() for s in spellings)
+    return F.expr(f"map({pairs})")
 
 
 def normalize_shipment_type(col: Column) -> Column:

@@ -16,10 +16,17 @@ MISSING_TOKENS = (
 _WS_RUN = r"(?U)\s+"
 
 
+def _sql_list(values) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+_MISSING_SQL = f"array({_sql_list(MISSING_TOKENS)})"
+
+
 def null_if_missing(col: Column | str) -> Column:
     """NULL for a missing-value token, the text unchanged otherwise."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+    return F.when(F.array_contains(F.expr(_MISSING_SQL), c), F.lit(None).cast("string")).otherwise(c)
 
 
 def trim_whitespace(col: Column) -> Column:

@@ -92,9 +92,7 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
         store(analytics.discount_scenario(facts, p.rates), "discount_scenario")
         store(analytics.express_reclassification(facts, p.rates), "express_reclassification")
 
-    stored = {"clients_merged": entities, "clients_rejected": rejected, "clients_loaded": golden,
-              "invoices_rejected": invoice_rejects, "invoices_loaded": invoices,
-              "facts_rejected": fact_rejects}
+    stored = {"client_entities": entities, "invoice_candidates": candidates}
     if facts is not None:
         stored["facts"] = facts
     store(stage_counts(p, stored).withColumn("run_time", F.lit(run_time).cast("timestamp")), "stage_counts")

@@ -97,6 +97,9 @@ def test_stage_counts_are_complete(spark, odd):
     assert len(rows) == 13
     assert rows["invoices_loaded"] == jobs.invoice_load(spark, odd).count()
     assert rows["facts"] == jobs.fact_table_build(spark, odd).count()
+    assert rows["invoice_rows_file_deduped"] == jobs.normalize_invoices(spark, odd).count()
+    assert rows["client_rows_file_deduped"] == jobs.normalize_clients(spark, odd).count()
+    assert rows["clients_merged"] == jobs.merge_clients(spark, odd).count()
 
 
 def test_best_match_is_one_of_the_matches(spark, odd):
