@@ -61,7 +61,10 @@ def date_dictionary(texts: DataFrame, source: str) -> DataFrame:
     ``source``."""
     distinct = texts.select(F.col(source).alias("raw_date_text")).where(
         F.col("raw_date_text").isNotNull()).distinct()
-    return distinct.select("raw_date_text", parse_feed_epoch_seconds(F.col("raw_date_text")).alias("seconds"))
+    # The dictionary is small in bytes but costly to read per text; spread
+    # it over every core instead of the one partition its size suggests.
+    spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism)
+    return spread.select("raw_date_text", parse_feed_epoch_seconds(F.col("raw_date_text")).alias("seconds"))
 
 
 def with_date_seconds(df: DataFrame, source: str, out: str,

@@ -62,6 +62,8 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "tallyspark", *[p.strip("/") for p in parts if p]])
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one stored table ``<data_dir>/<name>.parquet`` (with ``schema``
+    when its layout is known)."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(os.path.join(data_dir, f"{name}.parquet"))
