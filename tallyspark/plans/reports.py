@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,42 +61,48 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
         return spark.read.parquet(write_snapshot(df, table(name), **kw))
 
     # Each stage is stored once; later stages read it back, so the raw
-    # feeds are scanned and cleaned only once per table they feed.
-    if include_documents:
-        entities = store(check_clients(document_client_ingest(p.tables)), "client_entities")
-    else:
-        entities = store(p.clients.checked, "client_entities")
-    rejected = store(client_rejects(entities), "client_rejects")
-    golden = store(entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash"),
-                   "golden_clients")
+    # feeds are scanned and cleaned only once per table they feed. Writes
+    # that do not depend on each other run as concurrent Spark jobs.
+    def entities_df() -> DataFrame:
+        if include_documents:
+            return check_clients(document_client_ingest(p.tables))
+        return p.clients.checked
 
+    no_id = check_invoices(clean_invoice_rows(p.invoices.scanned.where(F.col("invoice_id").isNull()),
+                                              keep_raw_date=True, date_texts=p.invoices.scanned.select("invoice_date")))
+    entities, candidates, no_id_rejects = _concurrently(
+        lambda: store(entities_df(), "client_entities"),
+        lambda: store(p.invoices.kept_checked, "invoice_candidates"),
+        lambda: store(invoice_rejects_of(no_id), "missing_id_rejects"))
+    valid = candidates.where(F.size("reasons") == 0).drop("reasons")
     previous_master = read_snapshot(spark, table("clients"))
     target = previous_master if previous_master is not None else p.tables.client_master
-    master = store(upsert_clients(target.select(*MASTER_COLUMNS), golden, F.lit(run_time))
-                   .select(*MASTER_COLUMNS), "clients")
 
-    candidates = store(p.invoices.kept_checked, "invoice_candidates")
-    valid = candidates.where(F.size("reasons") == 0).drop("reasons")
-    invoices = store(invoices_table(valid), "invoices")
-    no_id = check_invoices(clean_invoice_rows(p.invoices.scanned.where(F.col("invoice_id").isNull()),
-                                              keep_raw_date=True))
-    invoice_rejects = store(invoice_rejects_of(no_id.unionByName(candidates)), "invoice_rejects")
-    fact_rejects = store(fact_rejects_of(valid), "fact_rejects")
+    golden, invoices, _, _, _ = _concurrently(
+        lambda: store(entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash"),
+                      "golden_clients"),
+        lambda: store(invoices_table(valid), "invoices"),
+        lambda: store(client_rejects(entities), "client_rejects"),
+        lambda: store(invoice_rejects_of(candidates).unionByName(no_id_rejects), "invoice_rejects"),
+        lambda: store(fact_rejects_of(valid), "fact_rejects"))
 
     facts = read_snapshot(spark, table("invoice_facts"))
-    if golden.limit(1).count() > 0 or invoices.limit(1).count() > 0:
-        facts = store(build_facts(invoices, golden, p.rates), "invoice_facts")
-
-    if facts is not None:
-        store(analytics.top_clients(facts), "top_clients")
-        store(analytics.month_over_month_growth(facts), "month_over_month_growth")
-        store(analytics.discount_scenario(facts, p.rates), "discount_scenario")
-        store(analytics.express_reclassification(facts, p.rates), "express_reclassification")
+    rebuild = golden.limit(1).count() > 0 or invoices.limit(1).count() > 0
+    master, new_facts = _concurrently(
+        lambda: store(upsert_clients(target.select(*MASTER_COLUMNS), golden, F.lit(run_time))
+                      .select(*MASTER_COLUMNS), "clients"),
+        lambda: store(build_facts(invoices, golden, p.rates), "invoice_facts") if rebuild else None)
+    facts = new_facts if new_facts is not None else facts
 
     stored = {"client_entities": entities, "invoice_candidates": candidates}
+    tasks = [lambda: store(stage_counts(p, {**stored, **({"facts": facts} if facts is not None else {})})
+                           .withColumn("run_time", F.lit(run_time).cast("timestamp")), "stage_counts")]
     if facts is not None:
-        stored["facts"] = facts
-    store(stage_counts(p, stored).withColumn("run_time", F.lit(run_time).cast("timestamp")), "stage_counts")
+        tasks += [lambda: store(analytics.top_clients(facts), "top_clients"),
+                  lambda: store(analytics.month_over_month_growth(facts), "month_over_month_growth"),
+                  lambda: store(analytics.discount_scenario(facts, p.rates), "discount_scenario"),
+                  lambda: store(analytics.express_reclassification(facts, p.rates), "express_reclassification")]
+    _concurrently(*tasks)
 
     counts = [("clients", master), ("invoices", invoices)]
     if facts is not None:
@@ -109,6 +116,14 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
     return out
 
 
+def _concurrently(*steps):
+    """Run independent steps as concurrent Spark jobs; return their results
+    in order. Any failure is raised after all steps finish."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def warehouse_for(spark: SparkSession, data_dir: str) -> str:
     """A warehouse folder in the shared folder, one per input folder."""
     key = hashlib.sha256(data_dir.encode("utf-8")).hexdigest()[:16]
