@@ -44,3 +44,15 @@ def test_report_sections(spark):
     sections = {r.section for r in analysis_report(p.facts, p.rates).select("section").distinct().collect()}
     assert {"q1_top_clients", "q2_month_over_month_growth", "q3_discount_scenario",
             "q4_express_reclassification", "summary_statistics", "shipment_breakdown"} <= sections
+
+
+def test_full_load_with_register_documents(spark):
+    folder = data_dir("sf0.001")
+    warehouse = tempfile.mkdtemp(prefix="warehouse-docs-")
+    out = {r.table_name: r.row_count for r in full_load(
+        BillingPipeline(spark, folder), warehouse, include_documents=True).collect()}
+    golden = read_snapshot(spark, f"{warehouse}/golden_clients")
+    merged = jobs.document_client_ingest(spark, folder)
+    assert golden.count() <= merged.count()
+    assert golden.where("client_id is null").count() == 0
+    assert out["invoices"] == jobs.invoice_load(spark, folder).count()
