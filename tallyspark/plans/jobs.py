@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analytics, approx, matching, profiling, quality, upsert
+from tallyspark.operators import analytics, approx, matching, profiling, quality, survivorship, upsert
 from tallyspark.operators.facts import price_invoices as _price
+from tallyspark.plans import metrics
 from tallyspark.plans.pipeline import BillingPipeline
 from tallyspark.sources import documents, manifest
 
@@ -107,8 +108,7 @@ def normalize_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key each cleaned client row merges on."""
-    from tallyspark.operators.survivorship import client_merge_keys as keys
-    return keys(_p(spark, data_dir).clients.normalized)
+    return survivorship.client_merge_keys(_p(spark, data_dir).clients.normalized)
 
 
 def merge_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +382,5 @@ def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts at every stage of a load."""
-    from tallyspark.plans.metrics import stage_counts as counts
-    return counts(_p(spark, data_dir))
+    return metrics.stage_counts(_p(spark, data_dir))
 
