@@ -141,7 +141,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     blocks = (split_quotas(quotas, max(1, -(-words // shard_words)), seed)
               .selectExpr("rank", "shard", "blocks", "sum(blocks) OVER (PARTITION BY rank ORDER BY shard) - blocks AS first")
               .where("blocks > 0").selectExpr("rank", "shard", "explode(sequence(first, first + blocks - 1)) AS block"))
-    return uses.join(blocks, ["rank", "block"], "left").selectExpr(
+    # The optimizer takes what is unfolded from a few rows for small, but blocks grow with the corpus.
+    return uses.join(blocks.hint("merge"), ["rank", "block"], "left").selectExpr(
         "row", "doc_id", "text_hash", "size", "source_size", "target", "repeat", "taken", "shard",
         f"xxhash64({seed}, dice, repeat) AS place")
 
