@@ -10,7 +10,8 @@ space:
   a document belongs to one region for each class. d depends on the size of the
   larger set; sets close to the next size range are put there too.
 * Inside a region a few documents serve as pivots and are compared with all
-  others whose size lies in the window that the triangle inequality leaves.
+  others that the triangle inequality leaves: sizes, and the parities of fixed
+  classes of shingles, differ by no more than the sets themselves.
   Documents that are already connected need no comparison, so a group of near
   copies costs a few comparisons each, not all pairs.
 * Regions that still hold unconnected documents go on to the next round
@@ -33,7 +34,7 @@ from tallyspark.session import read_table
 
 WORDS = 3
 NEAR = 90
-PIVOTS = 16  # compared in a region's first round, four times as many in each later one
+MORE_PIVOTS = 4  # a region has one pivot in its first round and this many times more in each later one
 
 
 def size_ranges(near: int = NEAR, longest: int = 1 << 40) -> np.ndarray:
@@ -83,6 +84,18 @@ def _distinct(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], np.searchsorted(row[new], np.arange(len(first)))
 
 
+def _parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set 256 bits, the parity of its number of shingles in each of
+    256 classes. Two sets differ in at least as many shingles as bits."""
+    bits = np.zeros((len(first) - 1, 256), np.uint8)
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    np.bitwise_xor.at(bits, (row, (values & np.uint64(255)).astype(np.int64)), 1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+PARITIES = ["p0", "p1", "p2", "p3"]
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -100,8 +113,9 @@ def _describe(words: int, near: int, with_regions: bool):
                 if not with_regions:
                     part = batch.slice(at, len(names))
                     yield pa.RecordBatch.from_arrays(
-                        [part["doc_id"], part["text_hash"], pa.array(np.diff(first)), _signed(names)],
-                        names=["doc_id", "text_hash", "n_shingles", "set_hash"])
+                        [part["doc_id"], part["text_hash"], pa.array(np.diff(first)), _signed(names),
+                         *(pa.array(p) for p in _parities(values, first).T)],
+                        names=["doc_id", "text_hash", "n_shingles", "set_hash", *PARITIES])
                 elif len(full := np.flatnonzero(np.diff(first))):
                     keys, owners = _regions(values, np.append(first[:-1][full], first[-1]), near)
                     yield pa.RecordBatch.from_arrays([_signed(keys), _signed(names[full][owners])],
@@ -110,11 +124,15 @@ def _describe(words: int, near: int, with_regions: bool):
 
 
 def _contents(words: int):
+    """The shingles of each set, cut to 32 bits: only two texts at a time are
+    compared by them."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, first, names in _sets(batch["text"], words):
+                short = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(names), pa.ListArray.from_arrays(pa.array(first, pa.int32()), _signed(values))],
+                    [_signed(names), pa.ListArray.from_arrays(pa.array(first, pa.int32()), short)],
                     names=["set_hash", "shingles"])
     return run
 
@@ -122,35 +140,39 @@ def _contents(words: int):
 def _links(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
     """Links (src, dst) that connect all linked sets of the given regions.
 
-    ``members`` has (region, set_hash, n_shingles), ``sets`` the shingles of
+    ``members`` has (region, set_hash, n_shingles, p0 to p3), ``sets`` the shingles of
     every set that occurs there.
     """
-    found, labels, pivots = None, None, PIVOTS
+    found, labels, pivots = None, None, 1
     while True:
         labelled = (members.join(labels, "set_hash", "left") if labels else members.withColumn("label", F.lit(None))) \
-            .withColumn("label", F.coalesce("label", "set_hash"))
-        groups = labelled.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"),
-                                                F.max("label").alias("high")).where("low < high")
-        members = stored(labelled.join(groups.select("region", "n"), "region").withColumn(
-            "pivot", F.expr(f"pmod(xxhash64(set_hash, {pivots}), 1000000007L) < 1000000007L * {pivots}D / n")))
+            .withColumn("label", F.coalesce("label", "set_hash")) \
+            .withColumn("dice", F.expr(f"pmod(xxhash64(set_hash, {pivots}), 1000000007L)"))
+        groups = labelled.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.min("dice").alias("least"),
+                                                F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        members = stored(labelled.join(groups.select("region", "n", "least"), "region").withColumn(
+            "pivot", F.expr(f"dice = least OR dice < 1000000007L * {pivots - 1}D / n")))
         if members.isEmpty():
             return found
         pivot = members.where("pivot").select("region", F.col("set_hash").alias("other"),
-                                              F.col("label").alias("other_label"), F.col("n_shingles").alias("m"))
+                                              F.col("label").alias("other_label"), F.col("n_shingles").alias("m"),
+                                              *(F.col(p).alias(f"other_{p}") for p in PARITIES))
+        apart = " + ".join(f"bit_count({p} ^ other_{p})" for p in PARITIES)
         pairs = (members.join(pivot, "region")
                  .where(f"label != other_label AND least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {near}")
-                 .where("NOT pivot OR set_hash < other")
+                 .where(f"({apart}) * {100 + near} <= (n_shingles + m) * {100 - near}")
+                 .where("set_hash != other")
                  .selectExpr("least(set_hash, other) AS src", "greatest(set_hash, other) AS dst").distinct())
         one, two = (sets.select(F.col("set_hash").alias(x), F.col("shingles").alias(y))
                     for x, y in (("src", "a"), ("dst", "b")))
         common = F.size(F.array_intersect("a", "b"))
         new = (pairs.join(one, "src").join(two, "dst").withColumn("common", common)
-               .where(F.col("common") * 100 >= (F.size("a") + F.size("b") - F.col("common")) * near)
+               .where(F.col("common") * (100 + near) >= (F.size("a") + F.size("b")) * near)
                .select("src", "dst"))
         found = stored(found.unionByName(new) if found else new)
         labels = connected_components(found).select(F.col("node").alias("set_hash"), F.col("component").alias("label"))
-        members = members.where("NOT pivot").select("region", "set_hash", "n_shingles")
-        pivots *= 4
+        members = members.where("NOT pivot").select("region", "set_hash", "n_shingles", *PARITIES)
+        pivots *= MORE_PIVOTS
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> DataFrame:
@@ -166,20 +188,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .withColumn("text_hash", F.xxhash64("text"))
     rows = stored(texts.mapInArrow(_describe(words, near, False),
-                                   "doc_id long, text_hash long, n_shingles long, set_hash long"))
+                                   "doc_id long, text_hash long, n_shingles long, set_hash long, "
+                                   "p0 long, p1 long, p2 long, p3 long"))
     placed = texts.select("text").mapInArrow(_describe(words, near, True), "region long, set_hash long")
     shared = placed.groupBy("region").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high")) \
         .where("low < high").select("region")
     members = stored(placed.join(shared, "region").distinct())
     named = (rows.join(members.select("set_hash").distinct(), "set_hash", "left_semi")
-             .groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles")).alias("one"))
+             .groupBy("set_hash").agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", *PARITIES)).alias("one"))
              .select("set_hash", "one.*"))
     named = stored(named)
     wanted = named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     sets = stored(texts.join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
-                  .select("text").mapInArrow(_contents(words), "set_hash long, shingles array<long>")
-                  .dropDuplicates(["set_hash"]))
-    links = _links(members.join(named.select("set_hash", "n_shingles"), "set_hash"), sets, near)
+                  .select("text").mapInArrow(_contents(words), "set_hash long, shingles array<int>"))
+    links = _links(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
     groups = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("component_id"))
     if links is not None:
         labels = connected_components(links).select(F.col("node").alias("set_hash"), "component")

@@ -14,5 +14,5 @@ def stored(df: DataFrame) -> DataFrame:
     cuts its lineage: a lost executor then costs no recomputation. The folder
     of ``spark.checkpoint.dir`` is scratch space that its owner clears."""
     path = work_dir(df.sparkSession, "llm", uuid4().hex)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,9 @@ they are handled together as one packed run:
 1. One pass over the texts names, for each packed run, its minimiser and its
    content. A minimiser that occurs once cannot belong to a repeated window.
 2. Where all runs of a minimiser are equal, all their windows are repeated.
-3. The rest, mostly the edges of repeated passages, is unpacked into windows,
-   which Spark sorts and counts by their content.
+3. So it is with equal runs of any other minimiser. One run of each content,
+   mostly the edges of repeated passages, is unpacked into windows, which Spark
+   sorts and counts by their content.
 
 Counts are combined before each shuffle, so a passage that a third of all
 documents share does not gather in one task.
@@ -23,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.storage import stored
 from tallyspark.llm.words import chunks, mixed, span_hashes, split_words
 from tallyspark.session import read_table
 
 WINDOW = 35
-SEED = 4
+SEED = 8
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -91,10 +93,10 @@ def _windows(window: int):
                 rows = pa.array(at + row)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(rows), batch["text_hash"].take(rows),
-                     pa.array((start - words.first[row]).astype(np.int32)),
+                     pa.array((start - words.first[row]).astype(np.int32)), pa.array(np.repeat(flat.field("copies"), n)),
                      _signed(span_hashes(words.hash, start, start + window)),
                      _signed(span_hashes(mixed(words.hash), start, start + window))],
-                    names=["doc_id", "text_hash", "start", "one", "two"])
+                    names=["doc_id", "text_hash", "start", "copies", "one", "two"])
     return run
 
 
@@ -141,17 +143,24 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, seed: int = SEED) ->
     shared = (runs.groupBy("minimiser").agg(F.count(F.lit(1)).alias("runs"), F.min("content").alias("low"),
                                             F.max("content").alias("high"))
               .where("runs > 1").selectExpr("minimiser", "low = high AS equal"))
-    shared_runs = runs.join(shared, "minimiser")
+    shared_runs = stored(runs.join(shared, "minimiser"))
     key = ["doc_id", "text_hash"]
     span = F.struct("start", "n").alias("span")
-    mixed_runs = shared_runs.where("NOT equal").groupBy(*key).agg(F.collect_set(span).alias("spans"))
-    named = mixed_runs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "spans")
-    windows = (texts.join(named, texts.doc_id.eqNullSafe(named.id) & (texts.text_hash == named.hash))
+    # Of equal runs one is unpacked, with the number of its copies.
+    unlike = shared_runs.where("NOT equal")
+    contents = unlike.groupBy("minimiser", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*key, "start", "n")).alias("run"))
+    again = contents.where("copies > 1").select("minimiser", "content")
+    packed = (contents.select("run.*", "copies").groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+              .agg(F.collect_list(F.struct("start", "n", "copies")).alias("spans")))
+    windows = (texts.join(packed, texts.doc_id.eqNullSafe(packed.id) & (texts.text_hash == packed.hash))
                .select(*key, "text", "spans")
-               .mapInArrow(_windows(window), "doc_id long, text_hash long, start int, one long, two long"))
-    often = windows.groupBy("one", "two").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    single = windows.join(often, ["one", "two"]).select(*key, F.struct("start", F.lit(1).alias("n")).alias("span"))
-    return (shared_runs.where("equal").select(*key, span).unionByName(single)
+               .mapInArrow(_windows(window), "doc_id long, text_hash long, start int, copies long, one long, two long"))
+    often = windows.groupBy("one", "two").agg(F.sum("copies").alias("times")).where("times > 1").drop("times")
+    single = (windows.where("copies = 1").join(often, ["one", "two"])
+              .select(*key, F.struct("start", F.lit(1).alias("n")).alias("span")))
+    return (shared_runs.where("equal").select(*key, span)
+            .unionByName(unlike.join(again, ["minimiser", "content"]).select(*key, span)).unionByName(single)
             .groupBy(*key).agg(F.collect_set("span").alias("spans")))
 
 
