@@ -154,14 +154,15 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     uses = mix_sources(docs.select("doc_id", "text", "source"), **options).where("taken > 0")
     uses = uses.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "taken", "shard", "place")
     # Equal rows are interchangeable: each use is joined with one of them.
-    texts = docs.dropDuplicates(["doc_id", "text"])
-    found = texts.join(uses, texts.doc_id.cast("long").eqNullSafe(uses.id) & (F.xxhash64(texts.text.cast("string")) == uses.hash))
-    cut = F.array_join(F.slice(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda x: x != ""), 1,
-                               F.col("taken").cast("int")), " ")
-    whole = F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("text"))
-    columns = [whole.alias(c) if c == "text" else F.length(whole).cast("long").alias(c) if c == "n_chars" else texts[c]
-               for c in docs.columns]
-    return found.repartition("shard").sortWithinPartitions("shard", "place").select(*columns)
+    texts = docs.dropDuplicates(["doc_id", "text"]).select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
+    found = texts.join(uses, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    text = F.col("row.text")
+    cut = F.array_join(F.slice(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != ""), 1, F.col("taken").cast("int")), " ")
+    text = F.when(F.col("taken") < F.col("size"), cut).otherwise(text)
+    return found.repartition("shard").sortWithinPartitions("shard", "place").select(
+        *(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"
+          else F.col("row").getField(c).alias(c) for c in docs.columns))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
