@@ -34,7 +34,7 @@ from tallyspark.session import read_table
 
 WORDS = 3
 NEAR = 90
-MORE_PIVOTS = 4  # a region has one pivot in its first round and this many times more in each later one
+MORE_PIVOTS = 16  # a region has one pivot in its first round and this many times more in each later one
 
 
 def size_ranges(near: int = NEAR, longest: int = 1 << 40) -> np.ndarray:
@@ -137,13 +137,14 @@ def _contents(words: int):
     return run
 
 
-def _links(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
-    """Links (src, dst) that connect all linked sets of the given regions.
+def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
+    """The component (set_hash, label) of every set that is linked with another.
 
     ``members`` has (region, set_hash, n_shingles, p0 to p3), ``sets`` the shingles of
-    every set that occurs there.
+    every set that occurs there. A link between two sets joins their components,
+    so each round only deals with components that it found to belong together.
     """
-    found, labels, pivots = None, None, 1
+    labels, pivots = None, 1
     while True:
         labelled = (members.join(labels, "set_hash", "left") if labels else members.withColumn("label", F.lit(None))) \
             .withColumn("label", F.coalesce("label", "set_hash")) \
@@ -153,7 +154,7 @@ def _links(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
         members = stored(labelled.join(groups.select("region", "n", "least"), "region").withColumn(
             "pivot", F.expr(f"dice = least OR dice < 1000000007L * {pivots - 1}D / n")))
         if members.isEmpty():
-            return found
+            return labels
         pivot = members.where("pivot").select("region", F.col("set_hash").alias("other"),
                                               F.col("label").alias("other_label"), F.col("n_shingles").alias("m"),
                                               *(F.col(p).alias(f"other_{p}") for p in PARITIES))
@@ -161,16 +162,20 @@ def _links(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
         pairs = (members.join(pivot, "region")
                  .where(f"label != other_label AND least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {near}")
                  .where(f"({apart}) * {100 + near} <= (n_shingles + m) * {100 - near}")
-                 .where("set_hash != other")
-                 .selectExpr("least(set_hash, other) AS src", "greatest(set_hash, other) AS dst").distinct())
+                 .selectExpr("least(set_hash, other) AS one", "greatest(set_hash, other) AS two",
+                             "least(label, other_label) AS src", "greatest(label, other_label) AS dst").distinct())
         one, two = (sets.select(F.col("set_hash").alias(x), F.col("shingles").alias(y))
-                    for x, y in (("src", "a"), ("dst", "b")))
+                    for x, y in (("one", "a"), ("two", "b")))
         common = F.size(F.array_intersect("a", "b"))
-        new = (pairs.join(one, "src").join(two, "dst").withColumn("common", common)
-               .where(F.col("common") * (100 + near) >= (F.size("a") + F.size("b")) * near)
-               .select("src", "dst"))
-        found = stored(found.unionByName(new) if found else new)
-        labels = connected_components(found).select(F.col("node").alias("set_hash"), F.col("component").alias("label"))
+        links = stored(pairs.join(one, "one").join(two, "two").withColumn("common", common)
+                       .where(F.col("common") * (100 + near) >= (F.size("a") + F.size("b")) * near)
+                       .select("src", "dst").distinct())
+        if not links.isEmpty():
+            joined = connected_components(links)
+            known = joined.select(F.col("node").alias("set_hash"), F.col("node").alias("label"))
+            known = known.unionByName(labels).distinct() if labels else known
+            labels = stored(known.join(joined.withColumnRenamed("node", "label"), "label", "left")
+                            .select("set_hash", F.coalesce("component", "label").alias("label")))
         members = members.where("NOT pivot").select("region", "set_hash", "n_shingles", *PARITIES)
         pivots *= MORE_PIVOTS
 
@@ -201,11 +206,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
     wanted = named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     sets = stored(texts.join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
                   .select("text").mapInArrow(_contents(words), "set_hash long, shingles array<int>"))
-    links = _links(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
+    labels = _components(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
     groups = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("component_id"))
-    if links is not None:
-        labels = connected_components(links).select(F.col("node").alias("set_hash"), "component")
-        groups = groups.join(labels, "set_hash", "left").withColumn("component", F.coalesce("component", "set_hash"))
+    if labels is not None:
+        groups = groups.join(labels, "set_hash", "left").withColumn("component", F.coalesce("label", "set_hash"))
         least = groups.groupBy("component").agg(F.min("component_id").alias("component_id"))
         groups = groups.select("set_hash", "component").join(least, "component").select("set_hash", "component_id")
     return (rows.join(groups, "set_hash", "left")

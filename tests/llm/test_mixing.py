@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tallyspark.llm.mixing import mix_sources, mixed_documents, split_quotas, target_words
@@ -60,7 +62,7 @@ def test_mixed_texts_have_the_taken_words(spark):
     docs = with_clashes(documents(spark, [prose(i, 50) for i in range(40)] + ODD_TEXTS, sources=("a", "b")))
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = sum(len(r.text.split()) for r in mixed.collect())
+    words = sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text)) for r in mixed.collect())
     assert words == sum(r.taken for r in mix_sources(docs).collect())
 
 
