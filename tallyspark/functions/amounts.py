@@ -14,18 +14,12 @@ AMOUNT_TYPE = "decimal(18,2)"
 _PLAIN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _plain(text: Column) -> Column:
-    return F.when(text.rlike(_PLAIN), text.try_cast(AMOUNT_TYPE))
-
-
-def _stripped(text: Column) -> Column:
-    # Keep only digits, '.' and '-': "$1,234.50" -> "1234.50", "(100.00)" -> "100.00".
-    return _plain(F.regexp_replace(text, r"[^0-9.\-]", ""))
-
-
 def _read(col: Column) -> Column:
     text = trim_whitespace(col)
-    return F.coalesce(_plain(text), _stripped(text))
+    # Of other texts keep only digits, '.' and '-': "$1,234.50" -> "1234.50", "(100.00)" -> "100.00".
+    stripped = F.regexp_replace(text, r"[^0-9.\-]", "")
+    return (F.when(text.rlike(_PLAIN), text.try_cast(AMOUNT_TYPE))
+            .when(stripped.rlike(_PLAIN), stripped.try_cast(AMOUNT_TYPE)))
 
 
 def parse_amount(col: Column) -> Column:

@@ -56,36 +56,6 @@ def parse_feed_date(col: Column) -> Column:
     return epoch_seconds_to_date(parse_feed_epoch_seconds(col))
 
 
-def date_dictionary(texts: DataFrame, source: str) -> DataFrame:
-    """``(raw_date_text, seconds)`` for each distinct non-NULL text of column
-    ``source``."""
-    distinct = texts.select(F.col(source).alias("raw_date_text")).where(
-        F.col("raw_date_text").isNotNull()).distinct()
-    # The dictionary is small in bytes but costly to read per text; spread
-    # it over every core instead of the one partition its size suggests.
-    spread = distinct.repartition(distinct.sparkSession.sparkContext.defaultParallelism)
-    return spread.select("raw_date_text", parse_feed_epoch_seconds(F.col("raw_date_text")).alias("seconds"))
-
-
-def with_date_seconds(df: DataFrame, source: str, out: str,
-                      texts: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: UTC epoch seconds read from column ``source``.
-
-    Date texts repeat heavily (a few calendar years in a dozen shapes), so a
-    batch reads each distinct text once and joins the readings back; the
-    dictionary is bounded by the calendar, not by the row count, and is
-    broadcast. ``texts`` (with the same ``source`` column) may name a
-    cheaper frame to collect the distinct texts from, such as the raw scan
-    of which ``df`` is a filtered part. A stream reads each row directly.
-    """
-    if df.isStreaming:
-        return df.withColumn(out, parse_feed_epoch_seconds(F.col(source)))
-    from tallyspark.operators.joins import lookup_join
-
-    lookup = date_dictionary(texts if texts is not None else df, source).withColumnRenamed("seconds", out)
-    return lookup_join(df, source, lookup, "raw_date_text")
-
-
 def unreadable_date_counts(df: DataFrame, column: str) -> DataFrame:
     """One row ``(texts, unreadable)``: non-NULL texts of ``column`` and how
     many of them cannot be read as a date. Texts are counted per distinct

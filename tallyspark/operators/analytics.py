@@ -101,9 +101,10 @@ def month_over_month_growth(facts: DataFrame, limit: int | None = None,
 
 def discount_scenario(facts: DataFrame, rates: RateSheet, k: int | None = 10) -> DataFrame:
     """Each client's cost repriced with the scenario discount of its shipment
-    types, ranked by discounted spend."""
+    types, ranked by discounted spend. EXPRESS is never discounted."""
     rows = rates.with_discount(billed(facts))
-    discounted = F.col("calculated_cost") * (F.lit(1) - F.coalesce(F.col("discount"), F.lit(0)))
+    discount = F.when(F.col("shipment_type") == "EXPRESS", None).otherwise(F.col("discount"))
+    discounted = F.col("calculated_cost") * (F.lit(1) - F.coalesce(discount, F.lit(0)))
     agg = rows.groupBy("client_id", "client_name").agg(
         F.sum("calculated_cost").cast(TOTAL_TYPE).alias("total_original"),
         F.sum(discounted).cast("decimal(38,4)").alias("total_discounted"),
@@ -127,15 +128,14 @@ def express_reclassification(facts: DataFrame, rates: RateSheet) -> DataFrame:
     half of the client's total cost, and savings above 500,000.
     """
     ground, express = rates.rate_of("GROUND"), rates.rate_of("EXPRESS")
-    factor = (ground / express) if ground is not None and express else None
     is_exp = F.col("shipment_type") == "EXPRESS"
     agg = billed(facts).groupBy("client_id", "client_name").agg(
         F.count_if(is_exp).alias("express_shipments"),
         F.sum(F.when(is_exp, F.col("calculated_cost"))).cast(TOTAL_TYPE).alias("express_cost"),
         F.sum("calculated_cost").cast(TOTAL_TYPE).alias("total_cost"))
     agg = agg.where(F.col("express_shipments") > 0)
-    ratio = F.lit(factor).cast("decimal(10,1)") if factor is not None else F.lit(None).cast("decimal(10,1)")
-    agg = agg.withColumn("ground_equivalent_cost", (F.col("express_cost") * ratio).cast("decimal(38,3)"))
+    ground, express = (F.lit(x).cast("decimal(10,2)") for x in (ground, express))
+    agg = agg.withColumn("ground_equivalent_cost", F.try_divide(F.col("express_cost") * ground, express).cast("decimal(38,3)"))
     agg = agg.withColumn("total_savings", (F.col("express_cost") - F.col("ground_equivalent_cost"))
                          .cast("decimal(38,3)"))
     total, savings = F.col("total_cost"), F.col("total_savings")

@@ -10,9 +10,8 @@ from tallyspark.operators.joins import null_salt
 COST_TYPE = "decimal(18,2)"
 RATE_TYPE = "decimal(10,2)"
 
-# Largest rate sheet turned into an in-plan literal map; a bigger sheet is
-# joined instead.
-MAX_LITERAL_RATES = 1000
+# Low bits of a fact id: the place of a fact among those whose hashes agree in all higher bits.
+PLACE_BITS = 20
 
 FACT_COLUMNS = ("client_id", "client_name", "client_status", "client_tier", "invoice_id",
                 "invoice_date", "invoice_amount", "shipment_type", "rate_per_unit",
@@ -20,46 +19,31 @@ FACT_COLUMNS = ("client_id", "client_name", "client_status", "client_tier", "inv
 
 
 class RateSheet:
-    """Shipment rates and scenario discounts per type.
+    """Shipment rates and scenario discounts, one row per shipment type.
 
-    A rate sheet has one row per shipment type, so it is normally tiny: its
-    size is checked, and when it is small it becomes a literal map inside the
-    plan (no join, no shuffle). A sheet over the limit is joined instead.
+    Rows find their rate by a join; Spark broadcasts the sheet when its size
+    allows that.
     """
 
-    def __init__(self, rate_sheet: DataFrame, max_literal: int = MAX_LITERAL_RATES):
+    def __init__(self, rate_sheet: DataFrame):
         self.df = rate_sheet.select("shipment_type", F.col("rate_per_unit").cast(RATE_TYPE),
                                     F.col("scenario_discount").cast("decimal(4,2)"))
-        rows = self.df.limit(max_literal + 1).collect()
-        self.literal = len(rows) <= max_literal
-        self.rates = {r.shipment_type: r.rate_per_unit for r in rows}
-        self.discounts = {r.shipment_type: r.scenario_discount for r in rows}
-
-    def _lookup(self, values: dict, key: Column, dtype: str) -> Column:
-        pairs = [x for k, v in values.items() if k is not None and v is not None
-                 for x in (F.lit(k), F.lit(v).cast(dtype))]
-        if not pairs:
-            return F.lit(None).cast(dtype)
-        return F.try_element_at(F.create_map(*pairs), key)
+
+    def _with(self, df: DataFrame, value: str, type_col: str, out: str) -> DataFrame:
+        found = self.df.select(F.col("shipment_type").alias("_type"), F.col(value).alias("_value"))
+        return df.join(found, F.col(type_col) == F.col("_type"), "left").withColumn(out, F.col("_value")).drop("_type", "_value")
 
     def with_rate(self, df: DataFrame, type_col: str = "shipment_type",
                   out: str = "rate_per_unit") -> DataFrame:
-        if self.literal:
-            return df.withColumn(out, self._lookup(self.rates, F.col(type_col), RATE_TYPE))
-        rates = self.df.select(F.col("shipment_type").alias("_rate_type"),
-                               F.col("rate_per_unit").alias(out))
-        return df.join(rates, F.col(type_col) == F.col("_rate_type"), "left").drop("_rate_type")
+        return self._with(df, "rate_per_unit", type_col, out)
 
     def with_discount(self, df: DataFrame, type_col: str = "shipment_type",
                       out: str = "discount") -> DataFrame:
-        if self.literal:
-            return df.withColumn(out, self._lookup(self.discounts, F.col(type_col), "decimal(4,2)"))
-        disc = self.df.select(F.col("shipment_type").alias("_disc_type"),
-                              F.col("scenario_discount").alias(out))
-        return df.join(disc, F.col(type_col) == F.col("_disc_type"), "left").drop("_disc_type")
+        return self._with(df, "scenario_discount", type_col, out)
 
     def rate_of(self, shipment_type: str):
-        return self.rates.get(shipment_type)
+        """The rate of one type, or None."""
+        return self.df.where(F.col("shipment_type") == shipment_type).agg(F.max("rate_per_unit")).first()[0]
 
 
 def cost(amount: Column, rate: Column) -> Column:
@@ -122,13 +106,26 @@ def match_clients(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     return j.select(*inv_cols, F.explode(rows).alias("_m")).select(*inv_cols, "_m.*")
 
 
+def with_fact_ids(facts: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
+    """Put a unique ``fact_id`` before the columns of ``facts``.
+
+    The high bits are those of a hash of (invoice_id, client_id); the low bits
+    number the facts that share them, in the order of the two ids. Facts built
+    anew from the same input so keep their ids.
+    """
+    bucket = F.shiftright(F.xxhash64("invoice_id", "client_id"), place_bits)
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("invoice_id", "client_id")) - 1
+    return facts.withColumn("_bucket", bucket).select(
+        (F.shiftleft("_bucket", place_bits) + place).alias("fact_id"), *facts.columns)
+
+
 def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet) -> DataFrame:
     """The invoice fact table: one row per (invoice, matching client), or one
     row with NULL client status and tier for an invoice that matches nothing.
 
     Invoices without a date are left out (they are fact rejects). The matched
-    client's id and name override the invoice's own. ``fact_id`` is a 64-bit
-    hash of (invoice_id, client_id), equal across rebuilds of the same input.
+    client's id and name override the invoice's own. ``fact_id`` is
+    unique and equal across rebuilds of the same input.
     """
     dated = invoices.where(F.col("invoice_date").isNotNull()).select(
         "invoice_id", "client_id", "client_name", "invoice_date", "amount", "shipment_type")
@@ -144,4 +141,4 @@ def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet) -> Da
         "shipment_type")
     facts = rates.with_rate(facts)
     facts = facts.withColumn("calculated_cost", cost(F.col("invoice_amount"), F.col("rate_per_unit")))
-    return facts.select(F.xxhash64("invoice_id", "client_id").alias("fact_id"), *FACT_COLUMNS)
+    return with_fact_ids(facts.select(*FACT_COLUMNS))

@@ -12,7 +12,7 @@ from tallyspark.functions import (
     parse_amount,
     status_rank,
 )
-from tallyspark.functions.dates import epoch_seconds_to_date, with_date_seconds
+from tallyspark.functions.dates import epoch_seconds_to_date, parse_feed_date, parse_feed_epoch_seconds
 
 CLIENT_COLUMNS = ("client_id", "client_name", "status", "tier", "created_at", "currency")
 INVOICE_COLUMNS = ("invoice_id", "client_id", "client_name", "invoice_date", "amount",
@@ -26,14 +26,14 @@ def clean_client_rows(raw: DataFrame) -> DataFrame:
     their upper-case matching form; the date keeps its time of day as UTC
     epoch seconds (``created_ts``) for ordering within a file.
     """
-    rows = with_date_seconds(raw, "created_at", "created_ts").select(
+    rows = raw.select(
         "source_file", "line_no", "layout",
         F.upper("client_id").alias("client_id"),
         match_name(F.col("client_name")).alias("client_name"),
         normalize_status(F.col("status")).alias("status"),
         F.coalesce(F.upper("tier"), F.lit("UNKNOWN")).alias("tier"),
         F.coalesce(F.upper("currency"), F.lit("USD")).alias("currency"),
-        "created_ts",
+        parse_feed_epoch_seconds(F.col("created_at")).alias("created_ts"),
     )
     return rows.select("source_file", "line_no", "layout", "client_id", "client_name", "status",
                        "tier", epoch_seconds_to_date(F.col("created_ts")).alias("created_at"),
@@ -56,19 +56,16 @@ def normalize_clients(raw: DataFrame) -> DataFrame:
             .select("source_file", "line_no", *CLIENT_COLUMNS))
 
 
-def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False,
-                       date_texts: DataFrame | None = None) -> DataFrame:
+def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
     """Clean each raw invoice row (no de-duplication). With ``keep_raw_date``
-    the raw date text is carried along as ``raw_invoice_date``; ``date_texts``
-    may give the frame whose ``invoice_date`` texts the date dictionary is
-    built from (see :func:`with_date_seconds`)."""
+    the raw date text is carried along as ``raw_invoice_date``."""
     extra = [F.col("invoice_date").alias("raw_invoice_date")] if keep_raw_date else []
-    return with_date_seconds(raw, "invoice_date", "_date_seconds", date_texts).select(
+    return raw.select(
         "source_file", "line_no", "layout",
         F.upper("invoice_id").alias("invoice_id"),
         F.upper("client_id").alias("client_id"),
         match_name(F.col("client_name")).alias("client_name"),
-        epoch_seconds_to_date(F.col("_date_seconds")).alias("invoice_date"),
+        parse_feed_date(F.col("invoice_date")).alias("invoice_date"),
         parse_amount(F.col("amount")).alias("amount"),
         F.coalesce(F.upper("currency"), F.lit("USD")).alias("currency"),
         normalize_shipment_type(F.col("shipment_type")).alias("shipment_type"),

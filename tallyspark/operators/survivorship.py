@@ -9,7 +9,7 @@ from tallyspark.functions import row_hash, status_rank
 from tallyspark.operators.normalize import CLIENT_COLUMNS, INVOICE_COLUMNS
 
 # A well-formed client id: 'C' and exactly five ASCII digits, nothing else.
-CLIENT_ID_PATTERN = r"^C[0-9]{5}$"
+CLIENT_ID_PATTERN = r"^C[0-9]{5}\z"
 
 # Placeholder texts that never count as a real attribute value in a merge.
 UNUSABLE_VALUES = ("NONE", "NAN", "nan", "UNKNOWN")

@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import analytics, approx, matching, profiling, quality, survivorship, upsert
+from tallyspark.operators.facts import build_facts
 from tallyspark.operators.facts import price_invoices as _price
+from tallyspark.operators.normalize import CLIENT_COLUMNS
 from tallyspark.plans import metrics
+from tallyspark.plans.loads import invoices_table
 from tallyspark.plans.pipeline import BillingPipeline
+from tallyspark.plans.storage import store_table
 from tallyspark.sources import documents, manifest
 
 UTC = dt.timezone.utc
@@ -117,13 +121,16 @@ def merge_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged client entities that break the client table's rules."""
-    return _p(spark, data_dir).clients.rejects
+    """Merged client entities that break the client table's rules, put in quarantine."""
+    return store_table(_p(spark, data_dir).clients.rejects, data_dir, "client_rejects")
 
 
 def client_golden_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated golden client records, one per client id."""
-    return _p(spark, data_dir).clients.golden
+    """Store the golden client records, one per client id, and quarantine the rejects."""
+    entities = store_table(_p(spark, data_dir).clients.checked, data_dir, "client_entities")
+    store_table(quality.client_rejects(entities), data_dir, "client_rejects")
+    golden = entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash")
+    return store_table(golden, data_dir, "golden_clients")
 
 
 def client_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +158,10 @@ def master_hash_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_clients(spark: SparkSession, data_dir: str,
                    run_time: dt.datetime | None = None) -> DataFrame:
-    """The client master after upserting the golden clients at ``run_time``."""
+    """Store and return the client master after upserting the golden clients at ``run_time``."""
     p = _p(spark, data_dir)
     t = run_time or dt.datetime.now(UTC)
-    return upsert.upsert_clients(p.tables.client_master, p.clients.golden, F.lit(t))
+    return store_table(upsert.upsert_clients(p.tables.client_master, p.clients.golden, F.lit(t)), data_dir, "clients")
 
 
 def client_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,13 +178,16 @@ def normalize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invoice rows that cannot be stored, with reasons."""
-    return _p(spark, data_dir).invoices.rejects
+    """Invoice rows that cannot be stored, with reasons, put in quarantine."""
+    return store_table(_p(spark, data_dir).invoices.rejects, data_dir, "invoice_rejects")
 
 
 def invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The canonical invoices table."""
-    return _p(spark, data_dir).invoices.invoices
+    """Store the canonical invoices table and quarantine the rejects."""
+    load = _p(spark, data_dir).invoices
+    candidates = store_table(load.kept_checked, data_dir, "invoice_candidates")
+    store_table(quality.invoice_rejects(load.missing_id_checked.unionByName(candidates)), data_dir, "invoice_rejects")
+    return store_table(invoices_table(candidates.where(F.size("reasons") == 0)), data_dir, "invoices")
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,8 +267,11 @@ def price_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The priced invoice fact table."""
-    return _p(spark, data_dir).facts
+    """Store the priced invoice fact table; invoices without a date go to the fact rejects."""
+    p = _p(spark, data_dir)
+    valid = store_table(p.invoices.kept_valid, data_dir, "valid_invoices")
+    store_table(quality.fact_rejects(valid), data_dir, "fact_rejects")
+    return store_table(build_facts(invoices_table(valid), p.clients.golden, p.rates), data_dir, "invoice_facts")
 
 
 # Analyses -------------------------------------------------------------------------
@@ -381,6 +394,7 @@ def approx_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at every stage of a load."""
-    return metrics.stage_counts(_p(spark, data_dir))
+    """Row counts at every stage of a load, stored with the time of the run."""
+    counts = metrics.stage_counts(_p(spark, data_dir)).withColumn("run_time", F.lit(dt.datetime.now(UTC)).cast("timestamp"))
+    return store_table(counts, data_dir, "stage_counts").drop("run_time")
 

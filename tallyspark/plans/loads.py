@@ -91,20 +91,21 @@ class InvoiceLoad:
         rows only and spread over all shuffle partitions.
         """
         keyed = self.scanned.withColumn("invoice_id", F.upper("invoice_id"))
-        return clean_invoice_rows(first_invoice_rows(keyed), keep_raw_date=True,
-                                  date_texts=self.scanned.select("invoice_date"))
+        return clean_invoice_rows(first_invoice_rows(keyed), keep_raw_date=True)
 
     @cached_property
     def kept_checked(self) -> DataFrame:
         return check_invoices(self.kept)
 
+    @cached_property
+    def missing_id_checked(self) -> DataFrame:
+        """Rows without an invoice id, with the reasons that reject them."""
+        return check_invoices(clean_invoice_rows(self.scanned.where(F.col("invoice_id").isNull()), keep_raw_date=True))
+
     @cached_property
     def rejects(self) -> DataFrame:
         """Rows without an id plus kept rows that break a rule."""
-        no_id_raw = self.scanned.where(F.col("invoice_id").isNull())
-        no_id = check_invoices(clean_invoice_rows(no_id_raw, keep_raw_date=True,
-                                                  date_texts=self.scanned.select("invoice_date")))
-        return invoice_rejects(no_id.unionByName(self.kept_checked))
+        return invoice_rejects(self.missing_id_checked.unionByName(self.kept_checked))
 
     @cached_property
     def kept_valid(self) -> DataFrame:

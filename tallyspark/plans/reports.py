@@ -4,7 +4,6 @@ and the month-partitioned fact export."""
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.operators import analytics
 from tallyspark.operators.facts import FACT_COLUMNS, build_facts
-from tallyspark.operators.normalize import clean_invoice_rows
-from tallyspark.operators.quality import check_clients, check_invoices, client_rejects
+from tallyspark.operators.quality import check_clients, client_rejects
 from tallyspark.operators.quality import fact_rejects as fact_rejects_of
 from tallyspark.operators.quality import invoice_rejects as invoice_rejects_of
 from tallyspark.plans.loads import invoices_table
 from tallyspark.operators.upsert import MASTER_COLUMNS, upsert_clients
 from tallyspark.plans.metrics import stage_counts
 from tallyspark.plans.pipeline import BillingPipeline
-from tallyspark.plans.storage import read_snapshot, write_snapshot
-from tallyspark.session import work_dir
+from tallyspark.plans.storage import read_snapshot, store_table, warehouse_for, write_snapshot
 from tallyspark.sources.documents import document_client_ingest
 from tallyspark.sources.manifest import source_kind
 from tallyspark.operators.normalize import CLIENT_COLUMNS
@@ -68,12 +65,10 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
             return check_clients(document_client_ingest(p.tables))
         return p.clients.checked
 
-    no_id = check_invoices(clean_invoice_rows(p.invoices.scanned.where(F.col("invoice_id").isNull()),
-                                              keep_raw_date=True, date_texts=p.invoices.scanned.select("invoice_date")))
     entities, candidates, no_id_rejects = _concurrently(
         lambda: store(entities_df(), "client_entities"),
         lambda: store(p.invoices.kept_checked, "invoice_candidates"),
-        lambda: store(invoice_rejects_of(no_id), "missing_id_rejects"))
+        lambda: store(invoice_rejects_of(p.invoices.missing_id_checked), "missing_id_rejects"))
     valid = candidates.where(F.size("reasons") == 0).drop("reasons")
     previous_master = read_snapshot(spark, table("clients"))
     target = previous_master if previous_master is not None else p.tables.client_master
@@ -124,12 +119,6 @@ def _concurrently(*steps):
         return [f.result() for f in futures]
 
 
-def warehouse_for(spark: SparkSession, data_dir: str) -> str:
-    """A warehouse folder in the shared folder, one per input folder."""
-    key = hashlib.sha256(data_dir.encode("utf-8")).hexdigest()[:16]
-    return work_dir(spark, "warehouse", key)
-
-
 def full_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the full load of ``data_dir`` into its warehouse; returns table row counts."""
     return full_load(BillingPipeline(spark, data_dir), warehouse_for(spark, data_dir))
@@ -191,7 +180,7 @@ def analysis_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     p = BillingPipeline(spark, data_dir)
     facts = read_snapshot(spark, f"{warehouse_for(spark, data_dir)}/invoice_facts")
     if facts is None:
-        facts = spark.read.parquet(write_snapshot(p.facts, f"{warehouse_for(spark, data_dir)}/report_facts"))
+        facts = store_table(p.facts, data_dir, "invoice_facts")
     return analysis_report(facts, p.rates)
 
 

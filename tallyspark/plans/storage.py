@@ -1,18 +1,22 @@
 """Writing tables as complete snapshots.
 
-A table lives in a folder of numbered snapshot folders plus a ``_CURRENT``
-pointer file. A write goes to a new snapshot folder and only a finished
-write moves the pointer, so readers never see a half-written table and the
-previous snapshot stays readable until the new one is complete. A run that
-stops part-way leaves an unreferenced folder and the old table intact.
+A table lives in a folder of snapshot folders plus one empty pointer file for
+each published snapshot, whose name holds a running number and the snapshot's
+name. The newest pointer counts. A pointer appears in one step and only after
+its snapshot is complete, and nothing is replaced or deleted, so a run that
+stops at any point leaves the old table or the new one. Snapshots that are no
+longer read are for the owner of the folder to clear.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyspark.session import work_dir
+
 POINTER = "_CURRENT"
 
 
@@ -23,19 +27,17 @@ def _fs(spark: SparkSession, path: str):
     return jvm, fs, hpath
 
 
+def _pointers(spark: SparkSession, table_dir: str) -> list[str]:
+    """Names of the table's pointer files, the newest last."""
+    _, fs, folder = _fs(spark, table_dir)
+    return sorted(n for x in (fs.listStatus(folder) if fs.exists(folder) else [])
+                  if (n := x.getPath().getName()).startswith(f"{POINTER}-"))
+
+
 def current_snapshot(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the table's current snapshot, or None if never written."""
-    jvm, fs, _ = _fs(spark, table_dir)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
-    finally:
-        stream.close()
-    return f"{table_dir}/{name.strip()}" if name else None
+    found = _pointers(spark, table_dir)
+    return f"{table_dir}/{found[-1].split('-', 2)[2]}" if found else None
 
 
 def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -54,17 +56,19 @@ def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     jvm, fs, _ = _fs(spark, table_dir)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/.{POINTER}-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}")
-    # Rename does not replace an existing file on every file system, so the
-    # old pointer is removed first; a reader in between finds no pointer and
-    # retries, and the snapshot folders themselves are never touched.
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(tmp, pointer)
+    newest = _pointers(spark, table_dir)
+    number = int(newest[-1].split("-", 2)[1]) + 1 if newest else 1
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}-{number:012d}-{name}"), False).close()
     return target
+
+
+def warehouse_for(spark: SparkSession, data_dir: str) -> str:
+    """A warehouse folder in the shared folder, one per input folder."""
+    key = hashlib.sha256(data_dir.encode("utf-8")).hexdigest()[:16]
+    return work_dir(spark, "warehouse", key)
+
+
+def store_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Replace table ``name`` in the warehouse of ``data_dir``; returns the stored rows."""
+    path = write_snapshot(df, f"{warehouse_for(df.sparkSession, data_dir)}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(path)

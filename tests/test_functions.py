@@ -16,7 +16,6 @@ from tallyspark.functions import (
     parse_feed_date,
     row_hash,
 )
-from tallyspark.functions.dates import epoch_seconds_to_date, with_date_seconds
 
 
 def one_col(spark, values, expr):
@@ -69,12 +68,11 @@ def test_shipment_types(spark):
 ])
 def test_dates(spark, text, expected):
     assert one_col(spark, [text], parse_feed_date) == [expected]
-    staged = with_date_seconds(spark.createDataFrame([(text,)], "x string"), "x", "s")
-    assert [r[0] for r in staged.select(epoch_seconds_to_date(F.col("s"))).collect()] == [expected]
 
 
 @pytest.mark.parametrize("text,amount,failed", [
     ("$1,234.50", "1234.50", False),
+    ("1e20", "0.00", True),
     ("(100.00)", "100.00", False),
     ("-7.5", "-7.50", False),
     ("USD 2.675", "2.68", False),
