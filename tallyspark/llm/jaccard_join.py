@@ -84,16 +84,18 @@ def _distinct(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
     return values[new], np.searchsorted(row[new], np.arange(len(first)))
 
 
-def _parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set 256 bits, the parity of its number of shingles in each of
-    256 classes. Two sets differ in at least as many shingles as bits."""
-    bits = np.zeros((len(first) - 1, 256), np.uint8)
+def _parities(values: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
+    """For each set 64 bits in each of ``longs`` numbers, the parity of its number
+    of shingles in as many classes. Two sets differ in at least as many shingles as bits."""
+    bits = np.zeros((len(first) - 1, longs), np.uint64)
     row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    np.bitwise_xor.at(bits, (row, (values & np.uint64(255)).astype(np.int64)), 1)
-    return np.packbits(bits, axis=1).view(np.int64)
+    place = values & np.uint64(64 * longs - 1)
+    np.bitwise_xor.at(bits, (row, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits.view(np.int64)
 
 
 PARITIES = ["p0", "p1", "p2", "p3"]
+MORE_PARITIES = 64  # numbers that tell long sets apart, too
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -114,7 +116,7 @@ def _describe(words: int, near: int, with_regions: bool):
                     part = batch.slice(at, len(names))
                     yield pa.RecordBatch.from_arrays(
                         [part["doc_id"], part["text_hash"], pa.array(np.diff(first)), _signed(names),
-                         *(pa.array(p) for p in _parities(values, first).T)],
+                         *(pa.array(p) for p in _parities(values, first, len(PARITIES)).T)],
                         names=["doc_id", "text_hash", "n_shingles", "set_hash", *PARITIES])
                 elif len(full := np.flatnonzero(np.diff(first))):
                     keys, owners = _regions(values, np.append(first[:-1][full], first[-1]), near)
@@ -124,24 +126,27 @@ def _describe(words: int, near: int, with_regions: bool):
 
 
 def _contents(words: int):
-    """The shingles of each set, cut to 32 bits: only two texts at a time are
-    compared by them."""
+    """The parities of each set in many classes, and its shingles, cut to 32
+    bits: only two texts at a time are compared by them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, first, names in _sets(batch["text"], words):
                 short = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                bits = _parities(values, first, MORE_PARITIES)
+                each = pa.array(np.arange(len(bits) + 1) * MORE_PARITIES, pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(names), pa.ListArray.from_arrays(pa.array(first, pa.int32()), short)],
-                    names=["set_hash", "shingles"])
+                    [_signed(names), pa.ListArray.from_arrays(each, pa.array(bits.ravel())),
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), short)],
+                    names=["set_hash", "parities", "shingles"])
     return run
 
 
 def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
     """The component (set_hash, label) of every set that is linked with another.
 
-    ``members`` has (region, set_hash, n_shingles, p0 to p3), ``sets`` the shingles of
-    every set that occurs there. A link between two sets joins their components,
+    ``members`` has (region, set_hash, n_shingles, p0 to p3), ``sets`` the parities
+    and shingles of every set that occurs there. A link between two sets joins their components,
     so each round only deals with components that it found to belong together.
     """
     labels, pivots = None, 1
@@ -162,12 +167,18 @@ def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | N
         pairs = (members.join(pivot, "region")
                  .where(f"label != other_label AND least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {near}")
                  .where(f"({apart}) * {100 + near} <= (n_shingles + m) * {100 - near}")
-                 .selectExpr("least(set_hash, other) AS one", "greatest(set_hash, other) AS two",
+                 .selectExpr("least(set_hash, other) AS one", "greatest(set_hash, other) AS two", "n_shingles + m AS total",
                              "least(label, other_label) AS src", "greatest(label, other_label) AS dst").distinct())
-        one, two = (sets.select(F.col("set_hash").alias(x), F.col("shingles").alias(y))
-                    for x, y in (("one", "a"), ("two", "b")))
+
+        def of(side: str, what: str, name: str) -> DataFrame:
+            return sets.select(F.col("set_hash").alias(side), F.col(what).alias(name))
+
+        # Most pairs of long texts fall here, before any shingles are sent.
+        apart = "aggregate(zip_with(p, q, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
+        likely = (pairs.join(of("one", "parities", "p"), "one").join(of("two", "parities", "q"), "two")
+                  .where(f"{apart} * {100 + near} <= total * {100 - near}").select("one", "two", "src", "dst"))
         common = F.size(F.array_intersect("a", "b"))
-        links = stored(pairs.join(one, "one").join(two, "two").withColumn("common", common)
+        links = stored(likely.join(of("two", "shingles", "b"), "two").join(of("one", "shingles", "a"), "one").withColumn("common", common)
                        .where(F.col("common") * (100 + near) >= (F.size("a") + F.size("b")) * near)
                        .select("src", "dst").distinct())
         if not links.isEmpty():
@@ -205,7 +216,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
     named = stored(named)
     wanted = named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
     sets = stored(texts.join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
-                  .select("text").mapInArrow(_contents(words), "set_hash long, shingles array<int>"))
+                  .select("text").mapInArrow(_contents(words), "set_hash long, parities array<long>, shingles array<int>"))
     labels = _components(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
     groups = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("component_id"))
     if labels is not None:
