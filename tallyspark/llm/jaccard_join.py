@@ -94,7 +94,7 @@ def _parities(values: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
     return bits.view(np.int64)
 
 
-PARITIES = ["p0", "p1", "p2", "p3"]
+PARITIES = [f"p{i}" for i in range(8)]
 MORE_PARITIES = 64  # numbers that tell long sets apart, too
 
 
@@ -145,7 +145,7 @@ def _contents(words: int):
 def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | None:
     """The component (set_hash, label) of every set that is linked with another.
 
-    ``members`` has (region, set_hash, n_shingles, p0 to p3), ``sets`` the parities
+    ``members`` has (region, set_hash, n_shingles, p0 to p7), ``sets`` the parities
     and shingles of every set that occurs there. A link between two sets joins their components,
     so each round only deals with components that it found to belong together.
     """
@@ -204,8 +204,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .withColumn("text_hash", F.xxhash64("text"))
     rows = stored(texts.mapInArrow(_describe(words, near, False),
-                                   "doc_id long, text_hash long, n_shingles long, set_hash long, "
-                                   "p0 long, p1 long, p2 long, p3 long"))
+                                   ", ".join(f"{x} long" for x in ("doc_id", "text_hash", "n_shingles", "set_hash", *PARITIES))))
     placed = texts.select("text").mapInArrow(_describe(words, near, True), "region long, set_hash long")
     shared = placed.groupBy("region").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high")) \
         .where("low < high").select("region")
