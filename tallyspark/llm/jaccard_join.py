@@ -8,7 +8,9 @@ space:
   linked pair differs in at most d shingles, so of d + 1 classes at least one
   holds the same shingles of both. The content of a class names a region, and
   a document belongs to one region for each class. d depends on the size of the
-  larger set; sets close to the next size range are put there too.
+  larger set; sets close to the next size range are put there too. A few more
+  classes than d + 1 make up for empty ones, which would put unlike documents
+  together.
 * Inside a region a few documents serve as pivots and are compared with all
   others that the triangle inequality leaves: sizes, and the parities of fixed
   classes of shingles, differ by no more than the sets themselves.
@@ -58,8 +60,10 @@ def _regions(shingle_sets: np.ndarray, first: np.ndarray, near: int) -> tuple[np
         rows = np.flatnonzero(sizes * 100 >= near * ranges[at]) if step else np.arange(len(sizes))
         if not len(rows):
             continue
-        largest = ranges[at[rows] + 1] - 1
-        classes = largest * 2 * (100 - near) // (100 + near) + 1
+        differ = (ranges[at[rows] + 1] - 1) * 2 * (100 - near) // (100 + near)
+        # Twice the empty classes to expect of the smallest sets here.
+        empty = 2 * differ * np.exp(-ranges[at[rows]] * near / (110 * np.maximum(differ, 1)))
+        classes = differ + 1 + np.where(differ > 0, np.ceil(empty).astype(np.int64) + 1, 0)
         n = sizes[rows]
         ends = np.cumsum(n)
         values = shingle_sets[np.arange(ends[-1]) + np.repeat(first[rows] - (ends - n), n)]
@@ -69,8 +73,11 @@ def _regions(shingle_sets: np.ndarray, first: np.ndarray, near: int) -> tuple[np
         content = np.zeros(begin[-1] + classes[-1], np.uint64)
         np.add.at(content, place, mixed(values))
         number = np.arange(len(content)) - np.repeat(begin, classes)
-        keys.append(mixed(content ^ mixed((number + (np.repeat(at[rows], classes) << 40)).astype(np.uint64))))
-        owners.append(np.repeat(rows, classes))
+        # With more than d classes in use, one of them is the same in any linked set.
+        used = np.bincount(place, minlength=len(content)) > 0
+        used |= np.repeat(np.add.reduceat(used, begin, dtype=np.int64) <= differ, classes)
+        keys.append(mixed(content ^ mixed((number + (np.repeat(at[rows], classes) << 40)).astype(np.uint64)))[used])
+        owners.append(np.repeat(rows, classes)[used])
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -110,6 +117,7 @@ def _sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.nda
 
 def _describe(words: int, near: int, with_regions: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed: set[int] = set()  # copies within a task need no regions of their own
         for batch in batches:
             for at, values, first, names in _sets(batch["text"], words):
                 if not with_regions:
@@ -118,9 +126,15 @@ def _describe(words: int, near: int, with_regions: bool):
                         [part["doc_id"], part["text_hash"], pa.array(np.diff(first)), _signed(names),
                          *(pa.array(p) for p in _parities(values, first, len(PARITIES)).T)],
                         names=["doc_id", "text_hash", "n_shingles", "set_hash", *PARITIES])
-                elif len(full := np.flatnonzero(np.diff(first))):
-                    keys, owners = _regions(values, np.append(first[:-1][full], first[-1]), near)
-                    yield pa.RecordBatch.from_arrays([_signed(keys), _signed(names[full][owners])],
+                    continue
+                sizes = np.diff(first)
+                new = np.zeros(len(names), bool)
+                new[np.unique(names, return_index=True)[1]] = True
+                new &= (sizes > 0) & np.array([x not in placed for x in names.tolist()], bool)
+                if new.any():
+                    placed.update(names[new].tolist())
+                    keys, owners = _regions(values[np.repeat(new, sizes)], np.append(0, np.cumsum(sizes[new])), near)
+                    yield pa.RecordBatch.from_arrays([_signed(keys), _signed(names[new][owners])],
                                                      names=["region", "set_hash"])
     return run
 
@@ -205,7 +219,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
         .withColumn("text_hash", F.xxhash64("text"))
     rows = stored(texts.mapInArrow(_describe(words, near, False),
                                    ", ".join(f"{x} long" for x in ("doc_id", "text_hash", "n_shingles", "set_hash", *PARITIES))))
-    placed = texts.select("text").mapInArrow(_describe(words, near, True), "region long, set_hash long")
+    # Dealt out by region once, for both the search for shared regions and the join with them.
+    placed = texts.select("text").mapInArrow(_describe(words, near, True), "region long, set_hash long").repartition("region")
     shared = placed.groupBy("region").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high")) \
         .where("low < high").select("region")
     members = stored(placed.join(shared, "region").distinct())
