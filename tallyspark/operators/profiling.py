@@ -3,7 +3,7 @@ disagree, which layouts carry which invoices, and how late files arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import (
@@ -84,13 +84,18 @@ def client_source_conflicts(normalized: DataFrame, merged: DataFrame) -> DataFra
 def duplicate_invoice_conflicts(cleaned: DataFrame) -> DataFrame:
     """Invoice ids delivered more than once and whether the copies disagree."""
     rows = cleaned.where(F.col("invoice_id").isNotNull())
+
+    def values(name: str) -> Column:
+        # An id has few copies, and several distinct counts would multiply every row.
+        return F.size(F.collect_set(name)).cast("long")
+
     agg = rows.groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct("source_file").alias("files"),
+        values("source_file").alias("files"),
         F.array_sort(F.collect_set("layout")).alias("layouts"),
-        F.countDistinct("amount").alias("amount_values"),
-        F.countDistinct("invoice_date").alias("date_values"),
-        F.countDistinct("shipment_type").alias("type_values"),
+        values("amount").alias("amount_values"),
+        values("invoice_date").alias("date_values"),
+        values("shipment_type").alias("type_values"),
         F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
         F.min_by("amount", F.struct("source_file", "line_no")).alias("kept_amount"))
     agg = agg.where(F.col("copies") >= 2)
@@ -126,3 +131,27 @@ def currency_exposure(invoices: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("invoices"), F.countDistinct("client_id").alias("clients"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount")).withColumn(
         "non_usd", F.col("currency") != "USD")
+
+
+def in_dollars(facts: DataFrame, invoices: DataFrame, rates: DataFrame) -> DataFrame:
+    """Amount and cost of every fact in US dollars at the rate of its invoice date.
+
+    ``rates`` (currency, valid_from, rate_to_usd) hold until the currency's next
+    one. They are laid out by day, so a fact finds its rate by equality; the
+    newest rate of a currency has no end. Facts without a rate stay, with NULLs.
+    """
+    until = F.lead("valid_from").over(Window.partitionBy("currency").orderBy("valid_from"))
+    spans = rates.dropDuplicates(["currency", "valid_from"]).withColumn("until", until)
+    days = spans.where("until IS NOT NULL").selectExpr(
+        "currency", "explode(sequence(valid_from, date_sub(until, 1))) AS invoice_date", "rate_to_usd AS day_rate")
+    newest = spans.where("until IS NULL").selectExpr("currency", "valid_from", "rate_to_usd AS newest_rate")
+    rate = (F.when(F.col("currency") == "USD", F.lit(1))
+            .when(F.col("invoice_date") >= F.col("valid_from"), F.col("newest_rate")).otherwise(F.col("day_rate")))
+    rows = (facts.join(invoices.select("invoice_id", "currency"), "invoice_id")
+            .join(days, ["currency", "invoice_date"], "left").join(newest, "currency", "left")
+            .withColumn("rate_to_usd", rate.cast("decimal(12,6)")))
+    return rows.select(
+        "invoice_id", "client_id", "client_name", "invoice_date", "shipment_type", "currency", "invoice_amount",
+        "calculated_cost", "rate_to_usd",
+        (F.col("invoice_amount") * F.col("rate_to_usd")).cast("decimal(28,2)").alias("amount_usd"),
+        (F.col("calculated_cost") * F.col("rate_to_usd")).cast("decimal(28,2)").alias("cost_usd"))

@@ -20,6 +20,7 @@ from tallyspark.plans import metrics
 from tallyspark.plans.loads import invoices_table
 from tallyspark.plans.pipeline import BillingPipeline
 from tallyspark.plans.storage import store_table
+from tallyspark.session import read_table
 from tallyspark.sources import documents, manifest
 
 UTC = dt.timezone.utc
@@ -216,6 +217,12 @@ def currency_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.currency_exposure(_p(spark, data_dir).invoices.invoices)
 
 
+def invoice_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact in US dollars at the exchange rate of its invoice date."""
+    p = _p(spark, data_dir)
+    return profiling.in_dollars(p.facts, p.invoices.invoices, read_table(spark, data_dir, "exchange_rates"))
+
+
 def invoice_date_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day, month start and year-month of every invoice."""
     return analytics.invoice_date_buckets(_p(spark, data_dir).invoices.invoices)
