@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 from tallyspark.llm.storage import stored
 from tallyspark.session import read_table
 
-SHORTEST = 20  # characters; shorter lines (headings, "Yes.", braces) repeat by nature and stay
+SHORTEST = 20  # characters; one edit turns shorter lines into others of their own, so only exact repeats of them go
 STEP = 8  # lengths that share a segment size
 CROWD = 16  # lines that may be compared in pairs where they meet
 PIECES = 8  # into which the open part of a crowded line is divided at each step
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """All lines long enough to count: one and two (a 128-bit name), their text,
+    """All lines that are not blank: one and two (a 128-bit name), their text,
     and where they stand. ``at`` orders them by doc_id, then position."""
     text = F.col("text").cast("string")
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                         F.posexplode(F.split(text, "\n")).alias("line", "text"))
-            .selectExpr("*", "length(text) AS length").where(f"length >= {SHORTEST}")
+            .selectExpr("*", "length(text) AS length").where(F.col("text").rlike(r"\S"))
             .selectExpr("*", "xxhash64(text) AS one", "xxhash64(1, text) AS two",
                         "struct(doc_id IS NULL AS unknown, doc_id, text_hash, line) AS at"))
 
@@ -80,7 +80,7 @@ def _crowded_copies(lines: DataFrame) -> DataFrame:
 
 def near_copies(lines: DataFrame, firsts: DataFrame, docs: DataFrame) -> DataFrame:
     """Names (one, two) of distinct lines with an earlier near copy."""
-    met = stored(_shared(_probes(lines), "probe", "one").distinct())
+    met = stored(_shared(_probes(lines.where(f"length >= {SHORTEST}")), "probe", "one").distinct())
     named = firsts.join(met.select("one").distinct(), "one", "left_semi")
     places = named.groupBy(F.col("at.doc_id").alias("id"), F.col("at.text_hash").alias("hash")).agg(
         F.collect_list(F.struct("at", "one", "two")).alias("wanted"))
@@ -121,19 +121,20 @@ def _with_removed(docs: DataFrame, *columns) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """Drop every line that an earlier line equals or nearly equals (one edit).
+    """Drop every line that an earlier line equals or, from 20 characters on,
+    nearly equals (one edit).
 
     Returns all rows and columns of ``docs`` with the lines gone from ``text``
     (and ``n_chars`` to match, if there is one). Earlier means a smaller doc_id,
-    then a smaller position; rows without a doc_id come last. Lines under 20
-    characters stay. A null text stays null, and a text that loses all its lines
-    is empty. Rows repeated as a whole count as one document and keep the same lines.
+    then a smaller position; rows without a doc_id come last. Blank lines stay
+    where others do. A null text stays null, and a text that loses all its lines
+    but blank ones is empty. Rows repeated as a whole count as one document and keep the same lines.
     """
     row = _with_removed(docs, F.struct("*").alias("row"))
     text = F.col("row.text").cast("string")
     gone = F.map_from_arrays(F.col("removed"), F.col("removed"))
     left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.map_contains_key(gone, i)), "\n")
-    text = F.when(F.col("removed").isNull(), text).otherwise(left)
+    text = F.when(F.col("removed").isNull(), text).otherwise(F.when(left.rlike(r"\S"), left).otherwise(""))
     return row.select(*(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"
                         else F.col("row").getField(c).alias(c) for c in docs.columns))
 

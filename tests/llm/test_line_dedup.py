@@ -17,13 +17,14 @@ def expected(texts):
     for text in texts:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < SHORTEST:
+            if not line.strip():
                 kept.append(line)
                 continue
-            if not any(line == x or one_edit(line, x) for x in seen):
+            if not any(line == x or min(len(line), len(x)) >= SHORTEST and one_edit(line, x) for x in seen):
                 kept.append(line)
             seen.append(line)
-        out.append(None if text is None else "\n".join(kept))
+        left = "\n".join(kept)
+        out.append(text if text is None or left == text else left if left.strip() else "")
     return out
 
 
@@ -49,6 +50,12 @@ def test_crowds_of_form_letters(spark):
     same_rows(remove_repeated_lines(docs).select("doc_id", "text").collect(), list(enumerate(expected(texts), 1)))
 
 
+def test_short_lines_of_a_copy_go_too(spark):
+    text = "Heading\n\nA line that is long enough for near copies.\nYes."
+    docs = documents(spark, [text, text, "Yes.\n\nYet."])
+    same_rows(remove_repeated_lines(docs).select("doc_id", "text").collect(), [(1, text), (2, ""), (3, "\nYet.")])
+
+
 def test_odd_rows_and_columns(spark):
     line = "a line that is long enough to count"
     docs = with_clashes(documents(spark, [line, line, None, "", line + "\nshort"], ids=[None, 5, 2, 3, 4]))
