@@ -131,9 +131,11 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train(labelled: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model | None:
     """Fit a model on (text, label) rows: at most ``max_documents``, picked by a
-    hash of the text. Only their features reach the driver. None without labels."""
+    hash of the text. Copies with the same label count once. Only features reach
+    the driver. None without labels."""
     sample = (labelled.where("label IS NOT NULL").select(F.col("text").cast("string").alias("text"), F.col("label").cast("double").alias("label"))
-              .withColumn("turn", F.xxhash64("text", F.lit(1))).orderBy("turn").limit(max_documents).drop("turn"))
+              .withColumn("turn", F.xxhash64("text", F.lit(1)))
+              .groupBy("turn", "label").agg(F.first("text").alias("text")).orderBy("turn", "label").limit(max_documents).drop("turn"))
     rows = sample.mapInArrow(_bags, "label double, features binary").collect()
     if not rows:
         return None

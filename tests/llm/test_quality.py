@@ -1,7 +1,7 @@
 import os
 
-from tallyspark.llm.quality import document_quality, keep_accepted, model_from_labels, score
-from tests.llm.rows import ODD_TEXTS, documents, with_clashes
+from tallyspark.llm.quality import document_quality, keep_accepted, model_from_labels, score, train
+from tests.llm.rows import ODD_TEXTS, documents, prose, with_clashes
 
 
 def test_held_out_documents_are_told_apart(spark):
@@ -15,6 +15,13 @@ def test_held_out_documents_are_told_apart(spark):
     assert sum(r.predicted == r.quality for r in rows) / len(rows) > 0.85
 
 
+def test_copies_do_not_crowd_out_other_texts(spark):
+    rows = [(prose(i, 30) if i % 2 else "### !!! 000 " * i, float(i % 2)) for i in range(1, 13)]
+    docs = documents(spark, [text for text, _ in rows])
+    plain, crowded = (train(spark.createDataFrame(r, "text string, label double"), max_documents=8) for r in (rows, [x for x in rows for _ in range(9)]))
+    assert [r.quality_score for r in score(docs, plain).collect()] == [r.quality_score for r in score(docs, crowded).collect()]
+
+
 def test_odd_texts_get_a_score(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS))
     labels = spark.createDataFrame([(i, i % 2) for i in range(1, 9)], "doc_id long, quality int")
