@@ -166,7 +166,9 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the mix takes from each document."""
+    """Words that the mix takes from each document, and the uses they go to:
+    for each its number, shard, place in the shard, and words."""
+    use = F.when(F.col("taken") > 0, F.struct("repeat", "shard", "place", "taken"))
     return (mix_sources(read_table(spark, data_dir, "documents")).groupBy("row")
-            .agg(*(F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")), F.sum("taken").alias("taken"))
-            .drop("row"))
+            .agg(*(F.first(c).alias(c) for c in ("doc_id", "size", "source_size", "target")), F.sum("taken").alias("taken"),
+                 F.array_sort(F.collect_list(use)).alias("uses")).drop("row"))

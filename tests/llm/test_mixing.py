@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from tallyspark.llm.mixing import mix_sources, mixed_documents, split_quotas, target_words
+from tallyspark.llm.mixing import mix_sources, mixed_documents, source_mix, split_quotas, target_words
 from tests.llm.rows import ODD_TEXTS, documents, prose, same_rows, with_clashes
 
 
@@ -46,6 +46,17 @@ def test_mix_meets_targets_and_reruns_agree(spark):
     same_rows(mix_sources(docs, shard_words=2000).drop("row").collect(), [tuple(r)[1:] for r in rows])
 
 
+def test_each_document_names_its_uses(spark, tmp_path):
+    docs = documents(spark, [prose(i, 20 + i) for i in range(60)], sources=("a", "b", "b", "b"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = source_mix(spark, str(tmp_path)).collect()
+    assert len(rows) == 60 and max(len(r.uses) for r in rows) in (2, 3)
+    for r in rows:
+        assert sum(u.taken for u in r.uses) == r.taken
+        assert [u.repeat for u in r.uses] == list(range(len(r.uses)))
+        assert all(u.shard is not None and u.place is not None for u in r.uses)
+
+
 def test_splitting_tree_loses_no_block(spark):
     quotas = spark.createDataFrame([(1, 1000), (2, 37), (3, 0), (4, 5)], "rank int, blocks long")
     rows = split_quotas(quotas, 13).collect()
