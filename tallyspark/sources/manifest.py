@@ -71,11 +71,14 @@ def source_manifest(landing_files: DataFrame) -> DataFrame:
         "size_bytes", F.col("modified_at").cast("timestamp").alias("modified_at"))
 
 
+def _underscored(names: Column) -> Column:
+    """Invoice header names may be written with spaces."""
+    return F.transform(names, lambda n: F.replace(n, F.lit(" "), F.lit("_")))
+
+
 def _header_names(header_line: Column, invoice: bool) -> Column:
     names = F.split(F.lower(header_line), ",")
-    if invoice:
-        names = F.transform(names, lambda n: F.replace(n, F.lit(" "), F.lit("_")))
-    return names
+    return _underscored(names) if invoice else names
 
 
 def _layout_expr(names: Column, rules: list[tuple[str, tuple[str, ...]]], fallback: str) -> Column:
@@ -89,6 +92,22 @@ def _layout_expr(names: Column, rules: list[tuple[str, tuple[str, ...]]], fallba
     return expr
 
 
+def client_layout(names: Column) -> Column:
+    """Layout of a client file by its header names."""
+    return _layout_expr(names, [("v2", ("id", "tier")), ("v3", ("customer_key", "display_name"))], "v1")
+
+
+def invoice_layout(names: Column) -> Column:
+    """Layout of an invoice file by its header names."""
+    return _layout_expr(names, [("v2", ("inv_no", "customer_key")), ("v3", ("invoice_uid", "client_ref"))], "v1")
+
+
+def amount_column(names: Column, layout: Column) -> Column:
+    """The column that holds the amount of an invoice file."""
+    return (F.when(layout == "v1", F.lit("amount")).when(layout == "v3", F.lit("amount_usd"))
+            .when(F.array_contains(names, "total"), F.lit("total")).otherwise(F.lit("subtotal")))
+
+
 def _passthrough(names: Column, layout: Column, canonical: tuple[str, ...],
                  layouts: dict[str, dict[str, str]]) -> Column:
     canon = F.array(*[F.lit(c) for c in canonical])
@@ -107,21 +126,13 @@ def detect_layouts(landing_files: DataFrame) -> DataFrame:
     client_names = _header_names(F.col("header_line"), invoice=False)
     invoice_names = _header_names(F.col("header_line"), invoice=True)
     names = F.when(is_inv, invoice_names).otherwise(client_names)
-    client_layout = _layout_expr(client_names, [("v2", ("id", "tier")),
-                                                ("v3", ("customer_key", "display_name"))], "v1")
-    invoice_layout = _layout_expr(invoice_names, [("v2", ("inv_no", "customer_key")),
-                                                  ("v3", ("invoice_uid", "client_ref"))], "v1")
-    layout = F.when(~readable, F.lit(None).cast("string")).when(is_inv, invoice_layout) \
-        .otherwise(client_layout)
-    amount_column = (F.when(~is_inv | ~readable, F.lit(None).cast("string"))
-                     .when(layout == "v1", F.lit("amount"))
-                     .when(layout == "v3", F.lit("amount_usd"))
-                     .when(F.array_contains(names, "total"), F.lit("total"))
-                     .otherwise(F.lit("subtotal")))
+    layout = F.when(~readable, F.lit(None).cast("string")).when(is_inv, invoice_layout(invoice_names)) \
+        .otherwise(client_layout(client_names))
+    amount = F.when(is_inv & readable, amount_column(names, layout))
     passthrough = F.when(~readable, F.array().cast("array<string>")).when(
         is_inv, _passthrough(names, layout, INVOICE_COLUMNS, INVOICE_LAYOUTS)).otherwise(
         _passthrough(names, layout, CLIENT_COLUMNS, CLIENT_LAYOUTS))
-    return files.select("path", "kind", layout.alias("layout"), amount_column.alias("amount_column"),
+    return files.select("path", "kind", layout.alias("layout"), amount.alias("amount_column"),
                         passthrough.alias("passthrough_columns"))
 
 

@@ -18,6 +18,24 @@ RAW_CLIENT_COLUMNS = ("client_id", "client_name", "status", "tier", "created_at"
 RAW_INVOICE_COLUMNS = ("invoice_id", "client_id", "client_name", "invoice_date", "amount",
                        "currency", "shipment_type")
 
+# Canonical column -> column of the feed, per layout. The amount of invoice
+# layout v2 depends on the file's header.
+CLIENT_SOURCES = {
+    "v1": {"client_id": "client_id", "client_name": "client_name", "status": "status", "created_at": "created_at",
+           "tier": "tier"},
+    "v2": {"client_id": "id", "client_name": "name", "tier": "tier", "created_at": "acct_open_date"},
+    "v3": {"client_id": "customer_key", "client_name": "display_name", "status": "active_flag",
+           "created_at": "signup_ts", "currency": "currency"},
+}
+INVOICE_SOURCES = {
+    "v1": {"invoice_id": "invoice_id", "client_id": "client_id", "invoice_date": "invoice_date", "amount": "amount",
+           "currency": "currency", "shipment_type": "shipment_type"},
+    "v2": {"invoice_id": "inv_no", "client_id": "customer_key", "invoice_date": "inv_dt", "amount": "amount_text",
+           "currency": "curr", "shipment_type": "ship_type"},
+    "v3": {"invoice_id": "invoice_uid", "client_name": "client_ref", "invoice_date": "issued_on",
+           "amount": "amount_usd", "shipment_type": "shipment_category"},
+}
+
 
 def _project(df: DataFrame, layout: str, mapping: dict[str, str], canonical: tuple[str, ...]) -> DataFrame:
     exprs = [F.col("source_file"), F.col("line_no").cast("long"), F.lit(layout).alias("layout")]
@@ -30,16 +48,8 @@ def _project(df: DataFrame, layout: str, mapping: dict[str, str], canonical: tup
 
 def scan_clients(v1: DataFrame, v2: DataFrame, v3: DataFrame) -> DataFrame:
     """All client feed rows in the raw client schema."""
-    parts = [
-        _project(v1, "v1", {"client_id": "client_id", "client_name": "client_name",
-                            "status": "status", "created_at": "created_at", "tier": "tier"},
-                 RAW_CLIENT_COLUMNS),
-        _project(v2, "v2", {"client_id": "id", "client_name": "name", "tier": "tier",
-                            "created_at": "acct_open_date"}, RAW_CLIENT_COLUMNS),
-        _project(v3, "v3", {"client_id": "customer_key", "client_name": "display_name",
-                            "status": "active_flag", "created_at": "signup_ts",
-                            "currency": "currency"}, RAW_CLIENT_COLUMNS),
-    ]
+    parts = [_project(df, layout, CLIENT_SOURCES[layout], RAW_CLIENT_COLUMNS)
+             for layout, df in (("v1", v1), ("v2", v2), ("v3", v3))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -56,17 +66,6 @@ def scan_invoices(landing_files: DataFrame, v1: DataFrame, v2: DataFrame, v3: Da
     v2_amount = v2.join(amount_source, "source_file", "left").withColumn(
         "amount_text", F.when(F.col("amount_column") == "subtotal", F.col("subtotal"))
         .otherwise(F.col("total")))
-    parts = [
-        _project(v1, "v1", {"invoice_id": "invoice_id", "client_id": "client_id",
-                            "invoice_date": "invoice_date", "amount": "amount",
-                            "currency": "currency", "shipment_type": "shipment_type"},
-                 RAW_INVOICE_COLUMNS),
-        _project(v2_amount, "v2", {"invoice_id": "inv_no", "client_id": "customer_key",
-                                   "invoice_date": "inv_dt", "amount": "amount_text",
-                                   "currency": "curr", "shipment_type": "ship_type"},
-                 RAW_INVOICE_COLUMNS),
-        _project(v3, "v3", {"invoice_id": "invoice_uid", "client_name": "client_ref",
-                            "invoice_date": "issued_on", "amount": "amount_usd",
-                            "shipment_type": "shipment_category"}, RAW_INVOICE_COLUMNS),
-    ]
+    parts = [_project(df, layout, INVOICE_SOURCES[layout], RAW_INVOICE_COLUMNS)
+             for layout, df in (("v1", v1), ("v2", v2_amount), ("v3", v3))]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
