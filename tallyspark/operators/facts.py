@@ -142,3 +142,24 @@ def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet) -> Da
     facts = rates.with_rate(facts)
     facts = facts.withColumn("calculated_cost", cost(F.col("invoice_amount"), F.col("rate_per_unit")))
     return with_fact_ids(facts.select(*FACT_COLUMNS))
+
+
+def fact_lineage(kept_invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """The feed rows behind each fact: one row per (invoice_id, client_id) with
+    the file and line of the invoice and of the matched client's name, status and
+    tier.
+
+    ``kept_invoices`` are the stored invoices with source_file and line_no;
+    ``clients`` are golden clients with the rows of ``client_value_sources``.
+    Values that no feed row supplied, and clients that an invoice only names, have
+    NULL for both. Invoices are matched once, with the sources carried along.
+    """
+    dated = kept_invoices.where(F.col("invoice_date").isNotNull()).select(
+        "invoice_id", "client_id", "client_name", "source_file", "line_no")
+    sources = {"name": "client_name_row", "status": "status_row", "tier": "tier_row"}
+    matched = match_clients(dated, clients.select("client_id", "client_name", *sources.values()))
+    return matched.select(
+        "invoice_id", F.coalesce("c_client_id", "client_id").alias("client_id"),
+        F.col("source_file").alias("invoice_file"), F.col("line_no").alias("invoice_line"),
+        *[F.col(f"c_{row}.{field}").alias(f"{name}_{part}") for name, row in sources.items()
+          for part, field in (("file", "source_file"), ("line", "line_no"))])

@@ -42,6 +42,26 @@ def client_hash(cols: dict[str, Column]) -> Column:
     return row_hash({c: cols[c] for c in CLIENT_COLUMNS})
 
 
+def keyed_clients(normalized: DataFrame) -> DataFrame:
+    """Cleaned client rows with the key they merge on; rows without one are left out."""
+    return normalized.withColumn("merge_key", merge_key(F.col("client_id"), F.col("client_name"))) \
+        .where(F.col("merge_key").isNotNull())
+
+
+def merge_rank(keyed: DataFrame) -> Column:
+    """The order in which the rows of an entity supply its values, as a struct
+    that ends with the row's source file and line."""
+    group = F.col("source_group") if "source_group" in keyed.columns else F.lit(0)
+    return F.struct(
+        F.col("created_at").isNull().alias("no_date"),
+        (-F.coalesce(F.unix_date("created_at"), F.lit(0))).alias("newest"),
+        (-status_rank(F.col("status"))).alias("status_rank"),
+        group.alias("source_group"),
+        F.col("source_file").alias("source_file"),
+        F.col("line_no").alias("line_no"),
+    )
+
+
 def merge_clients(normalized: DataFrame) -> DataFrame:
     """One golden record per merge key.
 
@@ -54,17 +74,8 @@ def merge_clients(normalized: DataFrame) -> DataFrame:
     partially before the shuffle, so a very large group does not pile up in
     one task.
     """
-    keyed = normalized.withColumn("merge_key", merge_key(F.col("client_id"), F.col("client_name"))) \
-        .where(F.col("merge_key").isNotNull())
-    group = F.col("source_group") if "source_group" in keyed.columns else F.lit(0)
-    rank = F.struct(
-        F.col("created_at").isNull().alias("no_date"),
-        (-F.coalesce(F.unix_date("created_at"), F.lit(0))).alias("newest"),
-        (-status_rank(F.col("status"))).alias("status_rank"),
-        group.alias("source_group"),
-        F.col("source_file").alias("source_file"),
-        F.col("line_no").alias("line_no"),
-    )
+    keyed = keyed_clients(normalized)
+    rank = merge_rank(keyed)
     aggs = [F.min_by(F.col(c), F.when(usable(F.col(c)), rank)).alias(c) for c in CLIENT_COLUMNS]
     merged = keyed.groupBy("merge_key").agg(*aggs)
     merged = merged.withColumn("status", F.coalesce("status", F.lit("UNKNOWN"))) \
@@ -73,6 +84,17 @@ def merge_clients(normalized: DataFrame) -> DataFrame:
                          client_hash({c: F.col(c) for c in CLIENT_COLUMNS}).alias("row_hash"))
 
 
+def client_value_sources(normalized: DataFrame, columns: tuple[str, ...] = ("client_name", "status", "tier")) -> DataFrame:
+    """Where ``merge_clients`` took the values of each entity from: merge_key and,
+    for each column, the row as ``<column>_row`` (source_file, line_no), NULL when
+    no row has a usable value."""
+    keyed = keyed_clients(normalized)
+    rank = merge_rank(keyed)
+    first = keyed.groupBy("merge_key").agg(*[F.min(F.when(usable(F.col(c)), rank)).alias(c) for c in columns])
+    return first.select("merge_key", *[
+        F.when(F.col(c).isNotNull(), F.struct(f"{c}.source_file", f"{c}.line_no")).alias(f"{c}_row") for c in columns])
+
+
 def invoice_hash(cols: dict[str, Column]) -> Column:
     """Row hash over the seven invoice business columns."""
     return row_hash({c: cols[c] for c in INVOICE_COLUMNS})

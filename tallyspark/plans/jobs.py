@@ -8,13 +8,15 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analytics, approx, matching, profiling, quality, survivorship, upsert
+from tallyspark.operators import analytics, approx, dashboard, facts, history, matching, profiling, quality, survivorship, upsert
 from tallyspark.operators.facts import build_facts
 from tallyspark.operators.facts import price_invoices as _price
+from tallyspark.operators.masking import mask_clients
 from tallyspark.operators.normalize import CLIENT_COLUMNS
 from tallyspark.plans import metrics
 from tallyspark.plans.loads import invoices_table
@@ -171,6 +173,13 @@ def client_upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.client_upsert_changes(p.tables.client_master, p.clients.golden)
 
 
+def client_master_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each client over the daily loads, with the time it held."""
+    p = _p(spark, data_dir)
+    return store_table(history.client_master_history(p.tables.client_master, p.tables.landing_files, p.clients.normalized),
+                       data_dir, "client_master_history")
+
+
 # Invoice loading ----------------------------------------------------------------
 
 def normalize_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,6 +290,33 @@ def fact_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(build_facts(invoices_table(valid), p.clients.golden, p.rates), data_dir, "invoice_facts")
 
 
+def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed file and line behind each fact's invoice, client name, status and tier."""
+    p = _p(spark, data_dir)
+    merged = p.clients.checked.where(F.size("reasons") == 0)
+    sources = survivorship.client_value_sources(p.clients.normalized)
+    return facts.fact_lineage(p.invoices.kept_valid, merged.join(sources, "merge_key"))
+
+
+def suspected_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments that were probably billed twice, with the cost at stake."""
+    p = _p(spark, data_dir)
+    return matching.suspected_double_billing(p.invoices.invoices, p.clients.golden, p.rates)
+
+
+def masked_data_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Store clients, invoices and facts with tokens for client ids and names;
+    returns the masked facts. The three tables share their tokens. Give the same
+    ``secret`` again for the same tokens; without one a new secret is drawn and
+    forgotten."""
+    p, secret = _p(spark, data_dir), secret or secrets.token_hex(32)
+    clients = store_table(p.clients.golden, data_dir, "golden_clients")
+    invoices = store_table(p.invoices.invoices, data_dir, "invoices")
+    store_table(mask_clients(clients, secret), data_dir, "masked_clients")
+    store_table(mask_clients(invoices, secret), data_dir, "masked_invoices")
+    return store_table(mask_clients(build_facts(invoices, clients, p.rates), secret), data_dir, "masked_facts")
+
+
 # Analyses -------------------------------------------------------------------------
 
 def top_clients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -376,6 +412,17 @@ def client_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.client_activity_span(_p(spark, data_dir).facts)
 
 
+def dashboard_cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store cost, invoices and clients for every mix of month, type, tier and status."""
+    stored = store_table(_p(spark, data_dir).facts, data_dir, "invoice_facts")
+    return store_table(dashboard.dashboard_cost_cube(stored), data_dir, "dashboard_cost_cube")
+
+
+def monthly_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What new, returning, growing, shrinking and lost clients did to each month's cost."""
+    return dashboard.monthly_cost_bridge(_p(spark, data_dir).facts)
+
+
 def ranked_report_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered, capped slices of the four analyses."""
     p = _p(spark, data_dir)

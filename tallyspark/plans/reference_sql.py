@@ -416,4 +416,53 @@ REFERENCE_SQL = {
         "WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.client_id = g.client_id "
         "OR i.client_name = g.client_name)"),
     "stage_counts_facts": with_ctes("SELECT count(*) AS facts FROM facts"),
+    "dashboard_cost_cube": with_ctes(
+        """SELECT concat_ws(',', CASE WHEN grouping(invoice_month) = 0 THEN 'invoice_month' END,
+             CASE WHEN grouping(shipment_type) = 0 THEN 'shipment_type' END,
+             CASE WHEN grouping(client_tier) = 0 THEN 'client_tier' END,
+             CASE WHEN grouping(client_status) = 0 THEN 'client_status' END) AS grouped_by,
+             invoice_month, shipment_type, client_tier, client_status, count(*) AS facts,
+             count(DISTINCT invoice_id) AS invoices, count(DISTINCT client_id) AS clients, sum(calculated_cost) AS total_cost
+           FROM (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS invoice_month FROM facts)
+           GROUP BY CUBE (invoice_month, shipment_type, client_tier, client_status)"""),
+    "monthly_cost_bridge": with_ctes(
+        """SELECT * FROM (
+           WITH paid AS (SELECT client_id, CAST(date_trunc('month', invoice_date) AS DATE) AS m, coalesce(sum(calculated_cost), 0) AS cost
+                         FROM billed GROUP BY ALL),
+           months AS (SELECT CAST(range AS DATE) AS m, CAST(range - INTERVAL 1 MONTH AS DATE) AS p
+                      FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH)),
+           pairs AS (SELECT months.m, client_id, coalesce(max(cost) FILTER (WHERE paid.m = months.m), 0) AS now,
+                       coalesce(max(cost) FILTER (WHERE paid.m = p), 0) AS before, bool_or(paid.m = months.m) AS in_m,
+                       bool_or(paid.m = p) AS in_p, bool_or(paid.m < months.m) AS ever
+                     FROM months JOIN paid ON paid.m <= months.m GROUP BY ALL)
+           SELECT months.m AS invoice_month, coalesce(sum(before), 0) AS opening_cost,
+             coalesce(sum(now) FILTER (WHERE in_m AND NOT ever), 0) AS new_cost,
+             coalesce(sum(now) FILTER (WHERE in_m AND ever AND NOT in_p), 0) AS returned_cost,
+             coalesce(sum(now - before) FILTER (WHERE in_m AND in_p AND now > before), 0) AS increased_cost,
+             coalesce(sum(before - now) FILTER (WHERE in_m AND in_p AND now < before), 0) AS decreased_cost,
+             coalesce(sum(before) FILTER (WHERE in_p AND NOT in_m), 0) AS lost_cost, coalesce(sum(now), 0) AS closing_cost,
+             count(*) FILTER (WHERE in_m AND NOT ever) AS new_clients, count(*) FILTER (WHERE in_p AND NOT in_m) AS lost_clients
+           FROM months LEFT JOIN pairs ON pairs.m = months.m GROUP BY months.m)"""),
+    "suspected_double_billing": with_ctes(
+        """SELECT client AS client_id, invoice_date, shipment_type, amount, count(*) AS invoices, list_sort(list(invoice_id)) AS invoice_ids,
+             amount * any_value(rate_per_unit) * (count(*) - 1) AS excess_cost
+           FROM (SELECT i.*, r.rate_per_unit, coalesce(
+                   (SELECT client_id FROM golden g WHERE g.client_id = i.client_id),
+                   (SELECT min(client_id) FROM golden g WHERE g.client_name = i.client_name)) AS client
+                 FROM invoices i LEFT JOIN rate_sheet r ON r.shipment_type = i.shipment_type
+                 WHERE invoice_date IS NOT NULL AND amount <> 0)
+           WHERE client IS NOT NULL GROUP BY client, invoice_date, shipment_type, amount HAVING count(*) > 1"""),
+    "fact_lineage": with_ctes(
+        f"""SELECT i.invoice_id, coalesce(g.client_id, i.client_id) AS client_id, i.source_file AS invoice_file,
+             i.line_no AS invoice_line, {", ".join(f"s.{c}.source_file AS {n}_file, s.{c}.line_no AS {n}_line" for n, c in
+                                                   (("name", "client_name"), ("status", "status"), ("tier", "tier")))}
+           FROM valid_invoices i
+           LEFT JOIN (SELECT * FROM checked_clients WHERE len(reasons) = 0) g
+             ON i.client_id = g.client_id OR i.client_name = g.client_name
+           LEFT JOIN (SELECT merge_key, {", ".join(
+               f"first({{'source_file': source_file, 'line_no': line_no}} ORDER BY created_at DESC NULLS LAST, "
+               f"{status_rank('status')} DESC, source_file, line_no) FILTER (WHERE {usable(c)}) AS {c}"
+               for c in ("client_name", "status", "tier"))}
+                      FROM keyed_clients WHERE merge_key IS NOT NULL GROUP BY merge_key) s ON s.merge_key = g.merge_key
+           WHERE i.invoice_date IS NOT NULL"""),
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +19,13 @@ from tallyspark.plans.loads import invoices_table
 from tallyspark.operators.upsert import MASTER_COLUMNS, upsert_clients
 from tallyspark.plans.metrics import stage_counts
 from tallyspark.plans.pipeline import BillingPipeline
-from tallyspark.plans.storage import read_snapshot, store_table, warehouse_for, write_snapshot
+from tallyspark.plans.storage import Journal, input_fingerprint, read_snapshot, store_table, warehouse_for, write_snapshot
 from tallyspark.sources.documents import document_client_ingest
-from tallyspark.sources.manifest import source_kind
 from tallyspark.operators.normalize import CLIENT_COLUMNS
 
 UTC = dt.timezone.utc
 
 
-def _selected_feeds(p: BillingPipeline) -> BillingPipeline:
-    """The pipeline over feed rows of files the manifest classifies as
-    client or invoice CSV files."""
-    files = p.tables.landing_files.where(source_kind(F.col("path")).isin("clients_csv", "invoices_csv")) \
-        .select(F.col("path").alias("source_file"))
-    return p.restricted_to_files(files)
-
-
 def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None = None,
               include_documents: bool = False) -> DataFrame:
     """Load the landing inputs into stored tables and analyses.
@@ -43,20 +35,20 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
     rejects, the fact table and its rejects, the four analyses and the stage
     counts stamped with the run time. Facts are rebuilt only when the new
     clients or invoices have at least one row. Later stages read the stored
-    tables back, which cuts the lineage and keeps a restart cheap. Rerunning
+    tables back, which cuts the lineage. A run that stopped goes on after its
+    last finished table when it starts again on the same input. Rerunning
     on the same input rewrites the same tables, and an unchanged client keeps
     its audit timestamps. Returns the row counts of the three main tables.
     """
     spark = p.spark
-    run_time = run_time or dt.datetime.now(UTC)
-    p = _selected_feeds(p)
+    inputs = [getattr(p.tables, f.name) for f in fields(p.tables)]
+    journal = Journal(spark, warehouse, f"{input_fingerprint(inputs)}.{include_documents}.{run_time and run_time.timestamp()}",
+                      run_time or dt.datetime.now(UTC))
+    run_time, store = journal.time, journal.table
 
     def table(name: str) -> str:
         return f"{warehouse}/{name}"
 
-    def store(df: DataFrame, name: str, **kw) -> DataFrame:
-        return spark.read.parquet(write_snapshot(df, table(name), **kw))
-
     # Each stage is stored once; later stages read it back, so the raw
     # feeds are scanned and cleaned only once per table they feed. Writes
     # that do not depend on each other run as concurrent Spark jobs.
@@ -66,38 +58,38 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
         return p.clients.checked
 
     entities, candidates, no_id_rejects = _concurrently(
-        lambda: store(entities_df(), "client_entities"),
-        lambda: store(p.invoices.kept_checked, "invoice_candidates"),
-        lambda: store(invoice_rejects_of(p.invoices.missing_id_checked), "missing_id_rejects"))
+        lambda: store("client_entities", entities_df),
+        lambda: store("invoice_candidates", lambda: p.invoices.kept_checked),
+        lambda: store("missing_id_rejects", lambda: invoice_rejects_of(p.invoices.missing_id_checked)))
     valid = candidates.where(F.size("reasons") == 0).drop("reasons")
     previous_master = read_snapshot(spark, table("clients"))
     target = previous_master if previous_master is not None else p.tables.client_master
 
     golden, invoices, _, _, _ = _concurrently(
-        lambda: store(entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash"),
-                      "golden_clients"),
-        lambda: store(invoices_table(valid), "invoices"),
-        lambda: store(client_rejects(entities), "client_rejects"),
-        lambda: store(invoice_rejects_of(candidates).unionByName(no_id_rejects), "invoice_rejects"),
-        lambda: store(fact_rejects_of(valid), "fact_rejects"))
+        lambda: store("golden_clients", lambda: entities.where(F.size("reasons") == 0).select(*CLIENT_COLUMNS, "row_hash")),
+        lambda: store("invoices", lambda: invoices_table(valid)),
+        lambda: store("client_rejects", lambda: client_rejects(entities)),
+        lambda: store("invoice_rejects", lambda: invoice_rejects_of(candidates).unionByName(no_id_rejects)),
+        lambda: store("fact_rejects", lambda: fact_rejects_of(valid)))
 
     facts = read_snapshot(spark, table("invoice_facts"))
     rebuild = golden.limit(1).count() > 0 or invoices.limit(1).count() > 0
     master, new_facts = _concurrently(
-        lambda: store(upsert_clients(target.select(*MASTER_COLUMNS), golden, F.lit(run_time))
-                      .select(*MASTER_COLUMNS), "clients"),
-        lambda: store(build_facts(invoices, golden, p.rates), "invoice_facts") if rebuild else None)
+        lambda: store("clients", lambda: upsert_clients(target.select(*MASTER_COLUMNS), golden, F.lit(run_time))
+                      .select(*MASTER_COLUMNS)),
+        lambda: store("invoice_facts", lambda: build_facts(invoices, golden, p.rates)) if rebuild else None)
     facts = new_facts if new_facts is not None else facts
 
     stored = {"client_entities": entities, "invoice_candidates": candidates}
-    tasks = [lambda: store(stage_counts(p, {**stored, **({"facts": facts} if facts is not None else {})})
-                           .withColumn("run_time", F.lit(run_time).cast("timestamp")), "stage_counts")]
+    tasks = [lambda: store("stage_counts", lambda: stage_counts(p, {**stored, **({"facts": facts} if facts is not None else {})})
+                           .withColumn("run_time", F.lit(run_time).cast("timestamp")))]
     if facts is not None:
-        tasks += [lambda: store(analytics.top_clients(facts), "top_clients"),
-                  lambda: store(analytics.month_over_month_growth(facts), "month_over_month_growth"),
-                  lambda: store(analytics.discount_scenario(facts, p.rates), "discount_scenario"),
-                  lambda: store(analytics.express_reclassification(facts, p.rates), "express_reclassification")]
+        tasks += [lambda: store("top_clients", lambda: analytics.top_clients(facts)),
+                  lambda: store("month_over_month_growth", lambda: analytics.month_over_month_growth(facts)),
+                  lambda: store("discount_scenario", lambda: analytics.discount_scenario(facts, p.rates)),
+                  lambda: store("express_reclassification", lambda: analytics.express_reclassification(facts, p.rates))]
     _concurrently(*tasks)
+    journal.finish()
 
     counts = [("clients", master), ("invoices", invoices)]
     if facts is not None:

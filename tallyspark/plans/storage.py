@@ -10,10 +10,13 @@ longer read are for the owner of the folder to clear.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyspark.session import work_dir
 
@@ -72,3 +75,51 @@ def store_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Replace table ``name`` in the warehouse of ``data_dir``; returns the stored rows."""
     path = write_snapshot(df, f"{warehouse_for(df.sparkSession, data_dir)}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def input_fingerprint(tables: list[DataFrame]) -> str:
+    """A number for the files behind ``tables``: path, size and modification time
+    of each. Tables that were never in files differ from all others."""
+    files = sorted({f for t in tables for f in t.inputFiles()})
+    if not files:
+        return uuid.uuid4().hex
+    listing = tables[0].sparkSession.read.format("binaryFile").load(files)
+    return f"{listing.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0] & (1 << 64) - 1:016x}"
+
+
+class Journal:
+    """The finished steps of a job that writes many tables, so that a restart on
+    the same input goes on after them.
+
+    Each step leaves an empty file in ``<warehouse>/_journal`` once its table is
+    published; the name holds the run, the step and the table's snapshot. A run that
+    is complete, or began on other input, is never taken up again.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, inputs: str, now: dt.datetime):
+        self.spark, self.warehouse = spark, warehouse
+        _, fs, folder = _fs(spark, f"{warehouse}/_journal")
+        notes = [x.getPath().getName().split("-", 2) for x in (fs.listStatus(folder) if fs.exists(folder) else [])]
+        last = max((run for run, _, _ in notes), default=f"{0:08d}")
+        self._done = {step: rest for run, step, rest in notes if run == last}
+        self.run = last
+        began, _, of = self._done.pop("begin", "").partition("-")
+        if of != inputs or "end" in self._done:
+            self.run, self._done, began = f"{int(last) + 1:08d}", {}, str(int(now.timestamp() * 1e6))
+            self._note("begin", f"{began}-{inputs}")
+        #: When the run began first; a restart keeps it.
+        self.time = dt.datetime.fromtimestamp(int(began) / 1e6, dt.timezone.utc)
+
+    def _note(self, step: str, rest: str) -> None:
+        jvm, fs, _ = _fs(self.spark, self.warehouse)
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.warehouse}/_journal/{self.run}-{step}-{rest}"), False).close()
+
+    def table(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The table that step ``name`` wrote, after writing it if need be."""
+        if name not in self._done:
+            self._done[name] = write_snapshot(make(), f"{self.warehouse}/{name}").rsplit("/", 1)[1]
+            self._note(name, self._done[name])
+        return self.spark.read.parquet(f"{self.warehouse}/{name}/{self._done[name]}")
+
+    def finish(self) -> None:
+        self._note("end", "")

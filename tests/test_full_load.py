@@ -1,7 +1,10 @@
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
-from tallyspark.plans import jobs
+import pytest
+
+from tallyspark.plans import jobs, storage
 from tallyspark.plans.pipeline import BillingPipeline
 from tallyspark.plans.reports import analysis_report, facts_by_month_export, full_load
 from tallyspark.plans.storage import read_snapshot
@@ -56,3 +59,38 @@ def test_full_load_with_register_documents(spark):
     assert golden.count() <= merged.count()
     assert golden.where("client_id is null").count() == 0
     assert out["invoices"] == jobs.invoice_load(spark, folder).count()
+
+
+@pytest.mark.parametrize("stop_at", ["invoices", "clients", "stage_counts"])
+def test_a_stopped_load_goes_on_where_it_was(spark, monkeypatch, stop_at):
+    folder, warehouse = data_dir("odd"), tempfile.mkdtemp(prefix="warehouse-stop-")
+    write, written = storage.write_snapshot, []
+
+    def stopping(df, table_dir, **kw):
+        name = table_dir.rsplit("/", 1)[1]
+        if name == stop_at and name not in written:
+            written.append(name)
+            raise RuntimeError("stopped by the test")
+        written.append(name)
+        return write(df, table_dir, **kw)
+
+    monkeypatch.setattr(storage, "write_snapshot", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        full_load(BillingPipeline(spark, folder), warehouse)
+    before = set(written)
+    full_load(BillingPipeline(spark, folder), warehouse)
+    assert sorted(written) == sorted([*set(written), stop_at])  # nothing else was written twice
+    assert before < set(written) or stop_at == "stage_counts"
+    facts = read_snapshot(spark, f"{warehouse}/invoice_facts")
+    assert sorted(facts.collect()) == sorted(jobs.fact_table_build(spark, folder).collect())
+    master = read_snapshot(spark, f"{warehouse}/clients")
+    assert master.where("updated_timestamp IS NULL").count() == 0
+
+
+def test_rows_of_unlisted_files_are_loaded(spark):
+    p = BillingPipeline(spark, data_dir("odd"))
+    files = p.tables.landing_files
+    fewer = files.where(~files.path.contains("invoices"))
+    out = {r.table_name: r.row_count for r in full_load(
+        BillingPipeline(spark, tables=replace(p.tables, landing_files=fewer)), tempfile.mkdtemp(prefix="warehouse-few-")).collect()}
+    assert out["invoices"] == jobs.invoice_load(spark, data_dir("odd")).count()
