@@ -21,7 +21,6 @@ from tallyspark.session import read_table
 
 PASSAGE = 64  # words
 MAX_TRAINING_DOCUMENTS = 6_000
-MAX_TRAINING_PASSAGES = 64  # spread evenly over a training document; scores use every passage
 ACCEPT = 0.3
 CODES, GATES = 16, 8
 
@@ -122,10 +121,8 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, part in chunks(batch["text"]):
             features, first = passages(part)
-            picks = [np.unique(np.linspace(a, b - 1, min(b - a, MAX_TRAINING_PASSAGES)).astype(int))
-                     for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch["label"].slice(at, len(part)),
-                                              pa.array([features[x].tobytes() for x in picks], pa.binary())],
+                                              pa.array([features[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())],
                                              names=["label", "features"])
 
 
@@ -166,10 +163,14 @@ def _held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
-def model_from_labels(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Train on the labelled documents that are not held out."""
+def model_from_labels(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Model | None:
+    """Train on labelled documents that are not held out. The sample is chosen
+    by ids and hashes; only the texts in it are moved."""
     known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("label"))
-    return train(docs.select("doc_id", "text").where(~_held_out()).join(known, "doc_id"))
+    texts = docs.select("doc_id", "text", F.xxhash64(F.col("text").cast("string"), F.lit(1)).alias("turn")).where(~_held_out())
+    sample = (texts.select("doc_id", "turn").join(known, "doc_id").groupBy("turn", "label").agg(F.min("doc_id").alias("doc_id"))
+              .orderBy("turn", "label").limit(max_documents))
+    return train(texts.join(F.broadcast(sample), ["doc_id", "turn"]), max_documents)
 
 
 def keep_accepted(docs: DataFrame, model: Model | None, accept: float = ACCEPT) -> DataFrame:
