@@ -46,14 +46,13 @@ def _number(start: int) -> str:
     return f"conv(hex(substring(digest, {start}, 4)), 16, 10)::bigint"
 
 
-def _displacements(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Search displacements (a, b) for each bucket of one shard, largest bucket
-    first, so that (x + a * y + b) mod size sends all digests to free slots."""
-    size = len(pdf)
+def _search(pdf: pd.DataFrame, size: int) -> list[tuple[int, int, int]] | None:
+    """Displacements (a, b) for each bucket of one shard, largest bucket first,
+    so that (x + a * y + b) mod size sends all digests to free slots. None if two
+    digests of a bucket always meet."""
     free = np.ones(size, bool)
     found = []
-    groups = sorted(pdf.groupby("bucket"), key=lambda g: (-len(g[1]), g[0]))
-    for bucket, rows in groups:
+    for bucket, rows in sorted(pdf.groupby("bucket"), key=lambda g: (-len(g[1]), g[0])):
         x, y = rows["x"].to_numpy(), rows["y"].to_numpy()
         for a in range(size + 64):
             at = (x + a * y) % size
@@ -68,8 +67,19 @@ def _displacements(pdf: pd.DataFrame) -> pd.DataFrame:
                 found.append((bucket, a, b))
                 break
         else:
-            raise ValueError("two digests of one bucket agree in all bytes that place them")
-    return pd.DataFrame(found, columns=["bucket", "a", "b"]).assign(shard=pdf["shard"].iloc[0], size=size)
+            return None
+    return found
+
+
+def _displacements(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Displacements of one shard. Digests that agree modulo its size are told
+    apart by dividing their numbers by another ``spin``."""
+    size = len(pdf)
+    for spin in range(1, 1000):
+        found = _search(pdf.assign(x=pdf["x"] // spin, y=pdf["y"] // spin), size)
+        if found is not None:
+            return pd.DataFrame(found, columns=["bucket", "a", "b"]).assign(shard=pdf["shard"].iloc[0], size=size, spin=spin)
+    raise ValueError("two digests agree in the twelve bytes that place them")
 
 
 def _placed(rows: DataFrame, shards: int) -> DataFrame:
@@ -88,7 +98,7 @@ class DigestIndex:
         self.buckets = SHARD // BUCKET
         entries = self._bucketed(known)
         self.displacements = stored(entries.select("shard", "bucket", "x", "y").groupBy("shard").applyInPandas(
-            _displacements, "bucket long, a long, b long, shard long, size long"))
+            _displacements, "bucket long, a long, b long, shard long, size long, spin long"))
         self.slots = self._slotted(entries).select(
             "shard", "slot", F.col("digest").alias("held"), "keep_id", "group_size")
 
@@ -97,7 +107,7 @@ class DigestIndex:
 
     def _slotted(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         return rows.join(self.displacements, ["shard", "bucket"], how).withColumn(
-            "slot", F.expr("(x + a * y + b) % size"))
+            "slot", F.expr("(x DIV spin + a * (y DIV spin) + b) % size"))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add keep_id and group_size to rows with a digest; null if unknown."""

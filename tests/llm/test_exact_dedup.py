@@ -37,3 +37,13 @@ def test_texts_outside_the_history_are_grouped_among_themselves(spark):
     found = exact_groups(documents(spark, ["ab", "d", " d", None]), history).collect()
     assert sorted((r.doc_id, r.keep_id, r.kept) for r in found) == [(1, 100, False), (2, 3, False), (3, 3, True), (4, 4, True)]
     assert exact_groups(documents(spark, ["a"]).where("false")).count() == 0
+
+
+def test_digests_that_agree_modulo_the_size_get_slots_of_their_own(spark):
+    # Made-up digests: one shard and bucket, and numbers that differ by its size of 3.
+    numbers = [(7, 11), (7 + 3, 11 + 6), (7 + 30, 11 + 3)]
+    rows = [(bytearray(8) + x.to_bytes(4) + y.to_bytes(4) + bytes(16), i, 2) for i, (x, y) in enumerate(numbers)]
+    known = spark.createDataFrame(rows, "digest binary, keep_id long, group_size long")
+    index = DigestIndex(known)
+    assert sorted(r.slot for r in index.slots.collect()) == [0, 1, 2]
+    assert all(r.own == r.keep_id for r in index.look_up(known.selectExpr("digest", "keep_id AS own")).collect())
