@@ -102,6 +102,7 @@ def _parities(values: np.ndarray, first: np.ndarray, longs: int) -> np.ndarray:
 
 
 PARITIES = [f"p{i}" for i in range(8)]
+FILTER_BITS = 1 << 24
 MORE_PARITIES = 64  # numbers that tell long sets apart, too
 
 
@@ -140,18 +141,16 @@ def _describe(words: int, near: int, with_regions: bool):
 
 
 def _contents(words: int):
-    """The parities of each set in many classes, and its shingles, cut to 32
-    bits: only two texts at a time are compared by them."""
+    """The parities of each set in many classes, and its shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, values, first, names in _sets(batch["text"], words):
-                short = pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 bits = _parities(values, first, MORE_PARITIES)
                 each = pa.array(np.arange(len(bits) + 1) * MORE_PARITIES, pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [_signed(names), pa.ListArray.from_arrays(each, pa.array(bits.ravel())),
-                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), short)],
+                     pa.ListArray.from_arrays(pa.array(first, pa.int32()), _signed(values))],
                     names=["set_hash", "parities", "shingles"])
     return run
 
@@ -205,6 +204,19 @@ def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | N
         pivots *= MORE_PIVOTS
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose hash may be among the wanted ones: nearly all
+    others fall here, before any text is shuffled. One bit stands for each hash in
+    a table of ``FILTER_BITS``, whatever the size of the corpus."""
+    def bit(name: str) -> str:
+        return f"pmod({name}, {FILTER_BITS}L)"
+
+    bits = wanted.selectExpr(f"{bit('hash')} AS b").groupBy(F.expr("b DIV 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(b % 64 AS INT))")).alias("bits"))
+    return (texts.join(F.broadcast(bits), F.expr(f"{bit('text_hash')} DIV 64 = word"))
+            .where(F.expr(f"getbit(bits, CAST({bit('text_hash')} % 64 AS INT)) = 1")).drop("word", "bits"))
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> DataFrame:
     """Group documents that are connected by links of at least ``near`` percent.
 
@@ -229,8 +241,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
              .select("set_hash", "one.*"))
     named = stored(named)
     wanted = named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    sets = stored(texts.join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
-                  .select("text").mapInArrow(_contents(words), "set_hash long, parities array<long>, shingles array<int>"))
+    sets = stored(_likely(texts, wanted).join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
+                  .select("text").mapInArrow(_contents(words), "set_hash long, parities array<long>, shingles array<long>"))
     labels = _components(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
     groups = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("component_id"))
     if labels is not None:
