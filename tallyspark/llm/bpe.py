@@ -25,7 +25,7 @@ from tallyspark.llm.words import chunks, distinct_words
 from tallyspark.session import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-TABLE_BYTES = 8 << 20  # text that shares one table of distinct words
+TABLE_BYTES = 2 << 20  # text that shares one table of distinct words
 
 
 def vocabulary(path: str | None = None) -> str:
@@ -68,40 +68,52 @@ def _encode(texts: pa.Array, definition: str) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), pa.array(np.array(ids, np.int32)[spot]))
 
 
-def _with_column(df: DataFrame, name: str, kind, source: str, make) -> DataFrame:
-    """Add a column that ``make`` computes from Arrow arrays of ``source``."""
-    kept = [f for f in df.schema.fields if f.name != name]
+def _decode(ids: pa.Array, definition: str) -> pa.Array:
+    parts = []
+    for at in range(0, len(ids), 100):
+        part = ids.slice(at, 100)
+        ends = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths().fill_null(0)))])
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _pieces(definition).take(part.flatten()))
+        parts.append(pc.binary_join(lists, " "))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
+def _with_columns(df: DataFrame, new: dict, source: str, make) -> DataFrame:
+    """Add columns that ``make`` computes from Arrow arrays of ``source``, some
+    rows at a time."""
+    kept = [f for f in df.schema.fields if f.name not in new]
+    names = [*(f.name for f in kept), *new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for values in make(batch[source]):
-                part = batch.slice(at, len(values))
-                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), values], names=[*(f.name for f in kept), name])
-                at += len(values)
+                part = batch.slice(at, len(values[0]))
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *values], names=names)
+                at += len(part)
+
+    return df.mapInArrow(run, StructType([*kept, *(StructField(name, kind) for name, kind in new.items())]))
+
 
-    return df.mapInArrow(run, StructType([*kept, StructField(name, kind)]))
+IDS, DECODED = {"token_ids": ArrayType(IntegerType())}, {"decoded": StringType()}
 
 
 def encode(docs: DataFrame, definition: str) -> DataFrame:
     """Add ``token_ids``: the ids of each whole text without special tokens
     around it. A null or empty text has none. An existing column of that name
     is replaced."""
-    return _with_column(docs, "token_ids", ArrayType(IntegerType()), "text", lambda x: _encode(x, definition))
+    return _with_columns(docs, IDS, "text", lambda x: ([ids] for ids in _encode(x, definition)))
 
 
 def decode(tokens: DataFrame, definition: str) -> DataFrame:
     """Add ``decoded``: the pieces that ``token_ids`` stand for, joined by a
     space as the tokenizer writes them. Null ids give an empty text."""
+    return _with_columns(tokens, DECODED, "token_ids", lambda x: [[_decode(x, definition)]])
 
-    def join(ids: pa.Array) -> Iterator[pa.Array]:
-        for at in range(0, len(ids), 100):
-            part = ids.slice(at, 100)
-            ends = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths().fill_null(0)))])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _pieces(definition).take(part.flatten()))
-            yield pc.binary_join(lists, " ")
 
-    return _with_column(tokens, "decoded", StringType(), "token_ids", join)
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """``encode``, then ``decode``, in one pass over the texts."""
+    return _with_columns(docs, IDS | DECODED, "text", lambda x: ([ids, _decode(ids, definition)] for ids in _encode(x, definition)))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +121,6 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     they decode to."""
     definition = vocabulary()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, definition).drop("text"), definition).select(
+    return encode_and_decode(docs, definition).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

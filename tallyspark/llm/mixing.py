@@ -24,6 +24,7 @@ WEIGHTS = (1, 2, 3)  # of the sources in code point order, repeating
 MOST_REPEATS = 3  # no document is used more often
 BLOCK_WORDS = 512
 SHARD_WORDS = 1 << 23
+SHARD_PARTS = 16  # parts that a shard is written in, a power of two
 SEED = 20_240_607
 GROUP = 256  # documents whose order is found together
 
@@ -149,7 +150,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` as often as they are used, each
-    shard's rows together and shuffled. The cut document of a source keeps its
+    shard's rows shuffled and dealt in that order to ``SHARD_PARTS`` parts. The cut document of a source keeps its
     first words, joined by one space."""
     uses = mix_sources(docs.select("doc_id", "text", "source"), **options).where("taken > 0")
     uses = uses.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "taken", "shard", "place")
@@ -160,7 +161,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     text = F.col("row.text")
     cut = F.array_join(F.slice(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != ""), 1, F.col("taken").cast("int")), " ")
     text = F.when(F.col("taken") < F.col("size"), cut).otherwise(text)
-    return found.repartition("shard").sortWithinPartitions("shard", "place").select(
+    part = F.shiftright("place", 64 - SHARD_PARTS.bit_length() + 1)
+    return found.withColumn("part", part).repartition("shard", "part").sortWithinPartitions("shard", "part", "place").select(
         *(text.alias(c) if c == "text" else F.length(text).cast("long").alias(c) if c == "n_chars"
           else F.col("row").getField(c).alias(c) for c in docs.columns))
 

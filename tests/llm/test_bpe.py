@@ -2,7 +2,7 @@ import os
 
 from tokenizers import Tokenizer
 
-from tallyspark.llm.bpe import VOCABULARY, decode, encode, vocabulary
+from tallyspark.llm.bpe import VOCABULARY, decode, encode, encode_and_decode, vocabulary
 from tests.llm.rows import ODD_TEXTS, documents, prose, with_clashes
 
 # Odd spellings made up for this test.
@@ -22,4 +22,5 @@ def test_same_ids_and_text_as_the_tokenizer(spark):
         ids = tokenizer.encode(texts[r.doc_id - 1] or "", add_special_tokens=False).ids
         assert (r.doc_id, r.token_ids) == (r.doc_id, ids)
         assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
+    assert encode_and_decode(docs, vocabulary()).orderBy("doc_id").collect() == found.orderBy("doc_id").collect()
     assert encode(docs.where("false"), vocabulary()).count() == 0
