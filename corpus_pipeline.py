@@ -37,8 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the token ids of every text, and the text that they decode to."""
-    definition = bpe.vocabulary()
-    return bpe.decode(bpe.encode(docs, definition), definition)
+    return bpe.encode_and_decode(docs, bpe.vocabulary())
 
 
 STAGES = [
