@@ -153,11 +153,13 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     shard's rows shuffled and dealt in that order to ``SHARD_PARTS`` parts. The cut document of a source keeps its
     first words, joined by one space."""
     uses = mix_sources(docs.select("doc_id", "text", "source"), **options).where("taken > 0")
-    uses = uses.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "taken", "shard", "place")
+    # One key for both sides and for the copies, so that texts are dealt out once.
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("doc_id").isNull()).alias("key")
+    uses = uses.select(key, "text_hash", "size", "taken", "shard", "place")
     # Equal rows are interchangeable: each use is joined with one of them.
-    texts = docs.dropDuplicates(["doc_id", "text"]).select(
-        F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"))
-    found = texts.join(uses, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    texts = docs.select(F.struct("*").alias("row"), key, F.xxhash64(F.col("text").cast("string")).alias("text_hash")) \
+        .dropDuplicates(["key", "text_hash"])
+    found = texts.join(uses.hint("merge"), ["key", "text_hash"])
     text = F.col("row.text")
     cut = F.array_join(F.slice(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda x: x != ""), 1, F.col("taken").cast("int")), " ")
     text = F.when(F.col("taken") < F.col("size"), cut).otherwise(text)
