@@ -241,7 +241,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, near: int = NEAR) -> Da
              .select("set_hash", "one.*"))
     named = stored(named)
     wanted = named.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
-    sets = stored(_likely(texts, wanted).join(wanted, texts.doc_id.eqNullSafe(wanted.id) & (texts.text_hash == wanted.hash), "left_semi")
+    # Not a semi join: the optimizer would move that one before the filter.
+    sets = stored(_likely(texts, wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
                   .select("text").mapInArrow(_contents(words), "set_hash long, parities array<long>, shingles array<long>"))
     labels = _components(members.join(named.drop("doc_id", "text_hash"), "set_hash"), sets, near)
     groups = rows.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("component_id"))
