@@ -56,9 +56,10 @@ def normalize_clients(raw: DataFrame) -> DataFrame:
             .select("source_file", "line_no", *CLIENT_COLUMNS))
 
 
-def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
+def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean each raw invoice row (no de-duplication). With ``keep_raw_date``
-    the raw date text is carried along as ``raw_invoice_date``."""
+    the raw date text is carried along as ``raw_invoice_date``; the columns in
+    ``keep`` are carried along as they are."""
     extra = [F.col("invoice_date").alias("raw_invoice_date")] if keep_raw_date else []
     return raw.select(
         "source_file", "line_no", "layout",
@@ -69,7 +70,7 @@ def clean_invoice_rows(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame
         parse_amount(F.col("amount")).alias("amount"),
         F.coalesce(F.upper("currency"), F.lit("USD")).alias("currency"),
         normalize_shipment_type(F.col("shipment_type")).alias("shipment_type"),
-        *extra,
+        *extra, *keep,
     )
 
 

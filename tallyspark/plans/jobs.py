@@ -13,15 +13,16 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import analytics, approx, dashboard, facts, history, matching, profiling, quality, survivorship, upsert
+from tallyspark.operators import (analytics, approx, dashboard, facts, history, matching, monitoring, profiling, quality, restatement,
+                                  survivorship, upsert)
 from tallyspark.operators.facts import build_facts
 from tallyspark.operators.facts import price_invoices as _price
 from tallyspark.operators.masking import mask_clients
-from tallyspark.operators.normalize import CLIENT_COLUMNS
+from tallyspark.operators.normalize import CLIENT_COLUMNS, clean_invoice_rows
 from tallyspark.plans import metrics
 from tallyspark.plans.loads import invoices_table
 from tallyspark.plans.pipeline import BillingPipeline
-from tallyspark.plans.storage import store_table
+from tallyspark.plans.storage import publish_snapshot, read_snapshot, stage_snapshot, store_table, warehouse_for, write_snapshot
 from tallyspark.session import read_table
 from tallyspark.sources import documents, manifest
 
@@ -304,6 +305,57 @@ def suspected_double_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suspected_double_billing(p.invoices.invoices, p.clients.golden, p.rates)
 
 
+def invoice_amount_outliers(spark: SparkSession, data_dir: str, at_least: int = 20, factor: int = 20) -> DataFrame:
+    """Invoices far above or below the client's usual amount for the shipment type."""
+    p = _p(spark, data_dir)
+    first = survivorship.first_invoice_rows(p.invoices.scanned.withColumn("invoice_id", F.upper("invoice_id")))
+    cleaned = clean_invoice_rows(first.withColumn("raw_amount", F.col("amount")), keep=("raw_amount",))
+    invoices = store_table(quality.check_invoices(cleaned).where(F.size("reasons") == 0).drop("reasons"), data_dir, "invoices_with_texts")
+    billed = matching.invoice_client_best_match(invoices, p.clients.golden).select("invoice_id", "client_id")
+    rows = store_table(invoices.drop("client_id").join(billed, "invoice_id"), data_dir, "billed_amounts")
+    return monitoring.invoice_amount_outliers(rows, at_least, factor)
+
+
+def feed_quality_alerts(spark: SparkSession, data_dir: str, at_least: int = 10) -> DataFrame:
+    """Failed rows of every feed file and check, compared with earlier files."""
+    p = _p(spark, data_dir)
+    return monitoring.feed_quality_alerts(p.tables.landing_files, p.clients.scanned, p.invoices.scanned, p.clients.golden, at_least)
+
+
+def refresh_facts(spark: SparkSession, facts: DataFrame, table_dir: str, log_dir: str) -> DataFrame:
+    """Bring the fact table in ``table_dir`` up to ``facts`` and return the changes.
+
+    The new table is complete before it replaces the old one, and the changes
+    become the newest snapshot in ``log_dir`` first. Without changes nothing is
+    replaced.
+    """
+    old = read_snapshot(spark, table_dir)
+    staged = stage_snapshot(facts, table_dir)
+    new = spark.read.parquet(staged)
+    changes = restatement.fact_changes(new.limit(0) if old is None else old, new)
+    changes = spark.read.parquet(write_snapshot(changes, log_dir))
+    if old is None or not changes.isEmpty():
+        publish_snapshot(spark, staged)
+    return changes
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str,
+                             cutoff: dt.datetime = dt.datetime(2025, 12, 8, tzinfo=UTC)) -> DataFrame:
+    """Store the facts known at ``cutoff``, refresh them from all files and return
+    every fact that was added, removed or changed."""
+    p, root = _p(spark, data_dir), warehouse_for(spark, data_dir)
+    write_snapshot(p.restricted_to_files(p.files_modified(at_or_before=cutoff)).facts, f"{root}/refreshed_facts")
+    return refresh_facts(spark, p.facts, f"{root}/refreshed_facts", f"{root}/fact_changes")
+
+
+def cost_development_by_closing(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 10, 10),
+                                last: dt.date = dt.date(2026, 1, 10)) -> DataFrame:
+    """Billed cost of each quarter as known at every quarterly closing and at present."""
+    p = _p(spark, data_dir)
+    return restatement.cost_development_by_closing(p.invoices.scanned, p.tables.landing_files, p.clients.golden, p.rates,
+                                                   restatement.quarter_closings(first, last))
+
+
 def masked_data_export(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
     """Store clients, invoices and facts with tokens for client ids and names;
     returns the masked facts. The three tables share their tokens. Give the same

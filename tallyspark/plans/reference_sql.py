@@ -465,4 +465,40 @@ REFERENCE_SQL = {
                for c in ("client_name", "status", "tier"))}
                       FROM keyed_clients WHERE merge_key IS NOT NULL GROUP BY merge_key) s ON s.merge_key = g.merge_key
            WHERE i.invoice_date IS NOT NULL"""),
+    "invoice_amount_outliers": with_ctes(
+        """SELECT invoice_id, client_id, shipment_type, amount, CAST(middle AS DECIMAL(20,3)) AS median_amount,
+             CASE WHEN amount >= 20 * middle THEN 'high' ELSE 'low' END AS direction, source_file, line_no, raw_amount
+           FROM (SELECT b.*, (amounts[(len(amounts) + 1) // 2] + amounts[len(amounts) // 2 + 1]) * 0.5 AS middle
+                 FROM (SELECT *, list_sort(list(amount) OVER (PARTITION BY client_id, shipment_type)) AS amounts FROM (
+                   SELECT i.invoice_id, i.shipment_type, i.amount, i.source_file, i.line_no, s.amount AS raw_amount, coalesce(
+                     (SELECT client_id FROM golden g WHERE g.client_id = i.client_id),
+                     (SELECT min(client_id) FROM golden g WHERE g.client_name = i.client_name)) AS client_id
+                   FROM valid_invoices i JOIN (SELECT DISTINCT source_file, line_no, amount FROM scan_invoices) s
+                     ON s.source_file = i.source_file AND s.line_no = i.line_no
+                   WHERE i.amount > 0) WHERE client_id IS NOT NULL) b
+                 WHERE len(amounts) >= 20)
+           WHERE amount >= 20 * middle OR 20 * amount <= middle"""),
+    "feed_quality_alerts": with_ctes(
+        f"""SELECT *, failed >= 10 AND earlier_rows > 0 AND failed * earlier_rows > 2 * earlier_failed * row_count AS alert FROM (
+           WITH rows AS (
+             SELECT 'client_feed_' || s.layout AS table_name, s.source_file, s.line_no, {upper_full('s.client_id')} AS id,
+               [{{'name': 'missing_id', 'bad': s.client_id IS NULL}}, {{'name': 'bad_date', 'bad': p.secs IS NULL}}] AS checks
+             FROM scan_clients s LEFT JOIN parsed_dates p ON p.raw = s.created_at
+             UNION ALL
+             SELECT 'invoice_feed_' || s.layout, s.source_file, s.line_no, {upper_full('s.invoice_id')},
+               [{{'name': 'missing_id', 'bad': s.invoice_id IS NULL}}, {{'name': 'bad_date', 'bad': p.secs IS NULL}},
+                {{'name': 'bad_amount', 'bad': s.amount IS NULL OR {amount_failed('s.amount')}}},
+                {{'name': 'unknown_type', 'bad': s.shipment_type IS NULL OR {shipment('s.shipment_type')} = 'UNKNOWN'}},
+                {{'name': 'unknown_client', 'bad': {upper_full('s.client_id')} NOT IN (SELECT client_id FROM golden) IS NOT FALSE
+                   AND {match_name('s.client_name')} NOT IN (SELECT client_name FROM golden WHERE client_name IS NOT NULL) IS NOT FALSE}}]
+             FROM scan_invoices s LEFT JOIN parsed_dates p ON p.raw = s.invoice_date),
+           marked AS (SELECT table_name, source_file, unnest(list_append(checks, {{'name': 'repeated_id', 'bad':
+                        id IS NOT NULL AND line_no > min(line_no) OVER (PARTITION BY table_name, source_file, id)}})) AS c FROM rows),
+           files AS (SELECT table_name, source_file, c.name AS check_name, count(*) AS row_count,
+                       count(*) FILTER (WHERE c.bad) AS failed, any_value(modified_at) AS arrived
+                     FROM marked LEFT JOIN landing_files ON path = source_file GROUP BY ALL)
+           SELECT f.table_name, f.source_file, f.check_name, any_value(f.row_count) AS row_count, any_value(f.failed) AS failed,
+             coalesce(sum(e.row_count), 0)::BIGINT AS earlier_rows, coalesce(sum(e.failed), 0)::BIGINT AS earlier_failed
+           FROM files f LEFT JOIN files e ON e.table_name = f.table_name AND e.check_name = f.check_name AND e.arrived < f.arrived
+           GROUP BY f.table_name, f.source_file, f.check_name)"""),
 }

@@ -49,19 +49,29 @@ def read_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
-def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new snapshot and publish it once complete."""
-    spark = df.sparkSession
-    name = f"snapshot-{uuid.uuid4().hex}"
-    target = f"{table_dir}/{name}"
+def stage_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new snapshot that nobody reads until it is published."""
+    target = f"{table_dir}/snapshot-{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    return target
+
+
+def publish_snapshot(spark: SparkSession, target: str) -> None:
+    """Make a complete snapshot the current one of its table."""
+    table_dir, name = target.rsplit("/", 1)
     jvm, fs, _ = _fs(spark, table_dir)
     newest = _pointers(spark, table_dir)
     number = int(newest[-1].split("-", 2)[1]) + 1 if newest else 1
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{POINTER}-{number:012d}-{name}"), False).close()
+
+
+def write_snapshot(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new snapshot and publish it once complete."""
+    target = stage_snapshot(df, table_dir, partition_by)
+    publish_snapshot(df.sparkSession, target)
     return target
 
 
