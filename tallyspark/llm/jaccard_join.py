@@ -177,21 +177,24 @@ def _components(members: DataFrame, sets: DataFrame, near: int) -> DataFrame | N
                                               F.col("label").alias("other_label"), F.col("n_shingles").alias("m"),
                                               *(F.col(p).alias(f"other_{p}") for p in PARITIES))
         apart = " + ".join(f"bit_count({p} ^ other_{p})" for p in PARITIES)
-        pairs = (members.join(pivot, "region")
-                 .where(f"label != other_label AND least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {near}")
-                 .where(f"({apart}) * {100 + near} <= (n_shingles + m) * {100 - near}")
-                 .selectExpr("least(set_hash, other) AS one", "greatest(set_hash, other) AS two", "n_shingles + m AS total",
-                             "least(label, other_label) AS src", "greatest(label, other_label) AS dst").distinct())
+        # Stored, so that Spark knows their size: while they are few, they go to the sets and no set is shuffled.
+        pairs = stored(members.join(pivot, "region")
+                       .where(f"label != other_label AND least(n_shingles, m) * 100 >= greatest(n_shingles, m) * {near}")
+                       .where(f"({apart}) * {100 + near} <= (n_shingles + m) * {100 - near}")
+                       .selectExpr("least(set_hash, other) AS one", "greatest(set_hash, other) AS two", "n_shingles + m AS total",
+                                   "least(label, other_label) AS src", "greatest(label, other_label) AS dst").distinct())
 
         def of(side: str, what: str, name: str) -> DataFrame:
             return sets.select(F.col("set_hash").alias(side), F.col(what).alias(name))
 
         # Most pairs of long texts fall here, before any shingles are sent.
         apart = "aggregate(zip_with(p, q, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)"
-        likely = (pairs.join(of("one", "parities", "p"), "one").join(of("two", "parities", "q"), "two")
-                  .where(f"{apart} * {100 + near} <= total * {100 - near}").select("one", "two", "src", "dst"))
+        likely = stored(pairs.join(of("one", "parities", "p"), "one")
+                        .join(pairs.select("one", "two").join(of("two", "parities", "q"), "two"), ["one", "two"])
+                        .where(f"{apart} * {100 + near} <= total * {100 - near}").select("one", "two", "src", "dst"))
         common = F.size(F.array_intersect("a", "b"))
-        links = stored(likely.join(of("two", "shingles", "b"), "two").join(of("one", "shingles", "a"), "one").withColumn("common", common)
+        links = stored(likely.join(of("one", "shingles", "a"), "one")
+                       .join(likely.select("one", "two").join(of("two", "shingles", "b"), "two"), ["one", "two"]).withColumn("common", common)
                        .where(F.col("common") * (100 + near) >= (F.size("a") + F.size("b")) * near)
                        .select("src", "dst").distinct())
         if not links.isEmpty():
