@@ -8,7 +8,7 @@ every segment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.session import read_table
@@ -17,14 +17,21 @@ from tallyspark.session import read_table
 NARRATORS = ["system"]
 
 
+def _escaped(text: Column) -> Column:
+    """Text in which no mark can begin: "<|" gets a backslash in between, and "<\\|"
+    one more, so that taking one out again gives the text back."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """Render each conversation once for each of its speakers.
 
     ``turns`` has conv_id, turn, role and text. Returns one row for each turn and
     perspective: conv_id, perspective (the speaker who is the assistant), turn,
-    role, name (of a user), prefix, content, suffix and learn. A rendered
-    dialogue is prefix, content and suffix of its rows in the order of ``turn``;
-    ``learn`` marks content and suffix of the assistant's turns. It stays in
+    speaker, role, name (of a user), prefix, content, suffix and learn. A rendered
+    dialogue is prefix, content and suffix of its rows in the order of ``turn``, and
+    of speaker and content where turns have equal numbers. Marks that stand in a
+    text or name are escaped, so they cannot forge a turn. ``learn`` marks content and suffix of the assistant's turns. It stays in
     rows, so a conversation of any length is never gathered in one task.
 
     A missing role is the speaker "unknown", a missing text is empty, and a
@@ -34,15 +41,15 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """
     said = turns.select(
         "conv_id", "turn", F.coalesce(F.trim(F.col("role").cast("string")), F.lit("unknown")).alias("speaker"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("content"))
+        _escaped(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("content"))
     speakers = (said.where(~F.col("speaker").isin(NARRATORS)).select(F.col("conv_id").alias("id"), F.col("speaker").alias("perspective"))
                 .distinct())
     own, scene = F.col("speaker") == F.col("perspective"), F.col("speaker").isin(NARRATORS)
     role = F.when(own, "assistant").when(scene, "system").otherwise("user")
     name = F.when(~own & ~scene, F.col("speaker"))
     return (said.join(speakers, said.conv_id.eqNullSafe(speakers.id))
-            .select("conv_id", "perspective", "turn", role.alias("role"), name.alias("name"),
-                    F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("|>\n"))
+            .select("conv_id", "perspective", "turn", "speaker", role.alias("role"), name.alias("name"),
+                    F.concat(F.lit("<|"), role, F.coalesce(F.concat(F.lit(" name="), _escaped(name)), F.lit("")), F.lit("|>\n"))
                     .alias("prefix"), "content", F.lit("<|end|>\n").alias("suffix"), own.alias("learn")))
 
 
