@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import (analytics, approx, dashboard, facts, history, matching, monitoring, profiling, quality, restatement,
                                   survivorship, upsert)
+from tallyspark.operators.erasure import erased_names, erasure_report, mark_erased, without_erased
 from tallyspark.operators.facts import build_facts
 from tallyspark.operators.facts import price_invoices as _price
 from tallyspark.operators.masking import mask_clients
@@ -369,6 +371,35 @@ def masked_data_export(spark: SparkSession, data_dir: str, secret: str | None =
     return store_table(mask_clients(build_facts(invoices, clients, p.rates), secret), data_dir, "masked_facts")
 
 
+def client_erasure(spark: SparkSession, data_dir: str, ids: tuple[str, ...] = ("C00003", "C00007")) -> DataFrame:
+    """Erase clients from copies of the raw tables, and rebuild the stored clients,
+    invoices and facts from the copies.
+
+    Returns what each file lost. The eight copies (``erased_<table>`` in the
+    warehouse) appear together once all are complete; the tables in ``data_dir``
+    are left for their owner to replace, and so are older snapshots, which still
+    hold the clients.
+    """
+    p = _p(spark, data_dir)
+    names = erased_names(p.tables, ids).persist()  # not stored: it holds what is to be forgotten
+    marked = mark_erased(p.tables, names, ids)
+    copies = without_erased(p.tables, marked)
+    warehouse = warehouse_for(spark, data_dir)
+    paths = {t: stage_snapshot(getattr(copies, t), f"{warehouse}/erased_{t}") for t in marked}
+    for path in paths.values():
+        publish_snapshot(spark, path)
+    left = BillingPipeline(spark, tables=replace(copies, **{
+        t: spark.read.schema(getattr(copies, t).schema).parquet(path) for t, path in paths.items()}))
+    clients = store_table(left.clients.golden, data_dir, "golden_clients")
+    invoices = store_table(left.invoices.invoices, data_dir, "invoices")
+    now = F.lit(dt.datetime.now(UTC))
+    store_table(upsert.upsert_clients(left.tables.client_master, clients, now), data_dir, "clients")
+    store_table(build_facts(invoices, clients, left.rates), data_dir, "invoice_facts")
+    report = store_table(erasure_report(marked), data_dir, "erasure_report")
+    names.unpersist()
+    return report
+
+
 # Analyses -------------------------------------------------------------------------
 
 def top_clients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
