@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import amount_failed, null_if_missing
-from tallyspark.functions.dates import unreadable_date_counts
+from tallyspark.functions.dates import parse_feed_epoch_seconds
 from tallyspark.operators.normalize import CLIENT_COLUMNS, INVOICE_COLUMNS
 from tallyspark.operators.survivorship import client_hash
 
@@ -94,28 +94,16 @@ RAW_PARSED_COLUMNS = (
 
 
 def parse_failure_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """Missing and unreadable cells per raw date and amount column.
-
-    Amount cells are checked row by row; date cells are read once per
-    distinct text.
-    """
-    parts = []
-    for table, col, kind in RAW_PARSED_COLUMNS:
-        df = tables[table]
-        value = null_if_missing(F.col(col))
-        base = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(value.isNull()).alias("missing"),
-                      F.count_if(amount_failed(value)).alias("failed") if kind == "amount"
-                      else F.lit(0).cast("long").alias("failed"))
-        if kind == "date":
-            dates = unreadable_date_counts(df.select(value.alias("v")), "v")
-            base = base.unionByName(dates.select(F.lit(0).cast("long").alias("rows"),
-                                                 F.lit(0).cast("long").alias("missing"),
-                                                 F.col("unreadable").alias("failed")))
-            base = base.agg(*[F.sum(c).cast("long").alias(c) for c in ("rows", "missing", "failed")])
-        parts.append(base.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                                 F.col("rows").cast("long"), F.col("missing").cast("long"),
-                                 F.col("failed").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Missing and unreadable cells per raw date and amount column, in one pass
+    over each table."""
+    out = None
+    for table in dict.fromkeys(t for t, _, _ in RAW_PARSED_COLUMNS):
+        counts = []
+        for col, kind in [(c, k) for t, c, k in RAW_PARSED_COLUMNS if t == table]:
+            value = null_if_missing(F.col(col))
+            failed = amount_failed(value) if kind == "amount" else value.isNotNull() & parse_feed_epoch_seconds(value).isNull()
+            counts.append(F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.count(F.lit(1)).alias("rows"),
+                                   F.count_if(value.isNull()).alias("missing"), F.count_if(failed).alias("failed")))
+        part = tables[table].agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        out = part if out is None else out.unionByName(part)
     return out
