@@ -2,8 +2,9 @@
 
 Every hash of five consecutive words below ``share`` of the hash range stays,
 so a sketch grows with its text, the sketch of two texts together is the union
-of theirs, and containment can be estimated between very unequal texts. The
-smallest hash always stays too, which keeps short texts comparable.
+of theirs, and containment can be estimated between very unequal texts. A text
+with no hash that low keeps its smallest one, which makes short texts comparable;
+a union then holds that hash as well, where the sketch of both texts may not.
 """
 
 from __future__ import annotations
