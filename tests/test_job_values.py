@@ -85,3 +85,14 @@ def test_changed_master_row_is_found(spark):
     good = master.withColumn("row_hash", F.lit(quality.master_hash_audit(master).first().computed_hash))
     changed = good.withColumn("client_name", F.lit("ACME CO"))
     assert [quality.master_hash_audit(df).first().matches for df in (master, good, changed)] == [False, True, False]
+
+
+def test_sources_that_disagree(spark):
+    columns = "client_id string, client_name string, status string, tier string, created_at date, currency string"
+    rows = [("C00001", "ACME", "ACTIVE", None, None, "USD"), ("C00001", "ACME", "INACTIVE", "GOLD", None, "USD"),
+            (None, "BO", "ACTIVE", "GOLD", None, "USD"), (None, "BO", "ACTIVE", "", None, "EUR")]
+    clients = spark.createDataFrame(rows, columns)
+    merged = clients.where("status = 'INACTIVE' OR currency = 'EUR'").withColumn("merge_key", F.coalesce("client_id", "client_name"))
+    same(profiling.client_source_conflicts(clients, merged).select("column_name", "distinct_values", "chosen_value").where("column_name = 'status'"),
+         [("status", 2, "INACTIVE")])
+    assert profiling.client_source_conflicts(clients, merged).count() == 2
