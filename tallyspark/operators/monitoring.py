@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions import amount_failed, match_name, normalize_shipment_type
 from tallyspark.functions.dates import parse_feed_date
 
+TASK_ROWS = 500_000  # ids that one task sorts; its memory so stays the same for any input
 STEP_BITS = 20  # of an amount in cents that one step of the median search settles
 
 
@@ -53,13 +54,22 @@ def invoice_amount_outliers(invoices: DataFrame, at_least: int = 20, factor: int
         "invoice_id", "client_id", "shipment_type", "amount", "median_amount", "direction", "source_file", "line_no", "raw_amount")
 
 
+def _dealt_out(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows with equal ``by`` in one partition each, in as many partitions as keep
+    a task near TASK_ROWS rows. Spark's own number of partitions is the least."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, -(-rows.count() // TASK_ROWS)), *by)
+
+
 def _failures(rows: DataFrame, record_id: str, checks: dict) -> DataFrame:
     """Rows and failed rows of each file and check. A repeated id fails on every line after its first."""
     file = ["table_name", "source_file"]
     counted = rows.groupBy(*file).agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(c).alias(n) for n, c in checks.items()])
-    lines = rows.where(F.col(record_id).isNotNull()).groupBy(*file, record_id, "line_no").agg(F.count(F.lit(1)).alias("n"))
-    repeated = (lines.groupBy(*file, record_id).agg((F.sum("n") - F.min_by("n", "line_no")).alias("later"))
-                .groupBy(*file).agg(F.sum("later").alias("repeated_id")))
+    # The rank of a line among those of its id: lines that come twice share one.
+    in_turn = Window.partitionBy(*file, record_id).orderBy("line_no")
+    named = rows.where(F.col(record_id).isNotNull()).select(*file, record_id, "line_no")
+    repeated = (_dealt_out(named, [*file, record_id]).withColumn("place", F.rank().over(in_turn))
+                .groupBy(*file).agg(F.count_if(F.col("place") > 1).alias("repeated_id")))
     found = counted.join(repeated, file, "left").fillna(0, ["repeated_id"])
     return found.unpivot([*file, "row_count"], [*checks, "repeated_id"], "check_name", "failed")
 

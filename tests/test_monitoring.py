@@ -2,6 +2,7 @@ import random
 import statistics
 from decimal import Decimal
 
+from tallyspark.operators import monitoring
 from tallyspark.operators.monitoring import exact_medians, feed_quality_alerts, invoice_amount_outliers
 
 
@@ -46,3 +47,12 @@ def test_alert_when_a_file_is_much_worse_than_earlier_ones(spark):
     assert found["b.csv", "unknown_client"] == (0, 10, 0, False)
     assert found["c.csv", "repeated_id"] == (1, 10, 0, False)
     assert all(found["c.csv", c] == (3, 10, 0, True) for c in ("bad_date", "bad_amount", "unknown_type", "unknown_client"))
+
+
+def test_repeated_ids_are_sorted_in_more_tasks_when_there_are_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(monitoring, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([("t", "a.csv", f"i{n % 80}" if n else None, n) for n in range(101)],
+                                 "table_name string, source_file string, invoice_id string, line_no long")
+    found = monitoring._failures(rows, "invoice_id", {"missing_id": rows["invoice_id"].isNull()})
+    assert {r.check_name: (r.row_count, r.failed) for r in found.collect()} == {"missing_id": (101, 1), "repeated_id": (101, 20)}
+    assert monitoring._dealt_out(rows, ["invoice_id"]).rdd.getNumPartitions() == 11
