@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +121,23 @@ def with_fact_ids(facts: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
         (F.shiftleft("_bucket", place_bits) + place).alias("fact_id"), *facts.columns)
 
 
-def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet) -> DataFrame:
+def with_fact_ids_in_place(facts: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
+    """The same ids as ``with_fact_ids``, for facts that are cheap to read again.
+
+    Nearly every fact is alone with the high bits of its hash. Only these bits are
+    shuffled, to find the few that facts share; the facts stay where they are.
+    """
+    bucket = F.shiftright(F.xxhash64("invoice_id", "client_id"), place_bits)
+    keys = facts.select("invoice_id", "client_id", bucket.alias("_bucket"))
+    shared = keys.groupBy("_bucket").count().where("count > 1")
+    placed = with_fact_ids(keys.join(F.broadcast(shared), "_bucket", "left_semi").select("invoice_id", "client_id"), place_bits)
+    placed = placed.select("fact_id", F.col("invoice_id").alias("_invoice"), F.col("client_id").alias("_client"))
+    found = facts.join(F.broadcast(placed), (F.col("invoice_id") == F.col("_invoice")) & F.col("client_id").eqNullSafe(F.col("_client")), "left")
+    return found.select(F.coalesce("fact_id", F.shiftleft(bucket, place_bits)).alias("fact_id"), *facts.columns)
+
+
+def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet,
+                with_ids: Callable[[DataFrame], DataFrame] = with_fact_ids) -> DataFrame:
     """The invoice fact table: one row per (invoice, matching client), or one
     row with NULL client status and tier for an invoice that matches nothing.
 
@@ -141,7 +159,7 @@ def build_facts(invoices: DataFrame, clients: DataFrame, rates: RateSheet) -> Da
         "shipment_type")
     facts = rates.with_rate(facts)
     facts = facts.withColumn("calculated_cost", cost(F.col("invoice_amount"), F.col("rate_per_unit")))
-    return with_fact_ids(facts.select(*FACT_COLUMNS))
+    return with_ids(facts.select(*FACT_COLUMNS))
 
 
 def fact_lineage(kept_invoices: DataFrame, clients: DataFrame) -> DataFrame:

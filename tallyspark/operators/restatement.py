@@ -9,12 +9,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.operators.facts import FACT_COLUMNS, COST_TYPE, RateSheet, cost, match_clients
-from tallyspark.operators.normalize import clean_invoice_rows
+from tallyspark.operators.normalize import INVOICE_COLUMNS, clean_invoice_rows
 from tallyspark.operators.quality import check_invoices
 
 FACT_KEY = ("invoice_id", "client_id")
 
 
+def invoices_before_and_after(scanned: DataFrame, known_files: DataFrame) -> DataFrame:
+    """The invoices of two loads, one of the ``known_files`` and one of all files,
+    from one pass over the feeds.
+
+    ``before`` and ``after`` say which of the loads has the row; most rows are in
+    both. ``known_files`` has one column ``source_file``. Rows of a client stand
+    together in each task's output, which makes them and what is built from them
+    compress well.
+    """
+    row = F.struct("source_file", "line_no", *[c for c in scanned.columns if c not in ("source_file", "line_no", "invoice_id")])
+    rows = scanned.where("invoice_id IS NOT NULL").join(known_files.withColumn("known", F.lit(True)), "source_file", "left")
+    firsts = rows.groupBy(F.upper("invoice_id").alias("invoice_id")).agg(
+        F.min(F.when(F.col("known"), row)).alias("known"), F.min(F.when(F.col("known").isNull(), row)).alias("later"))
+    stays = F.col("known").isNotNull() & (F.col("later").isNull() | (F.col("known") < F.col("later")))
+    versions = F.array(F.struct(F.col("known").alias("row"), F.lit(True).alias("before"), stays.alias("after")),
+                       F.struct(F.col("later").alias("row"), F.lit(False).alias("before"), (~stays).alias("after")))
+    kept = firsts.select("invoice_id", F.inline(versions)).where("row IS NOT NULL AND (before OR after)")
+    cleaned = clean_invoice_rows(kept.select("invoice_id", "row.*", "before", "after"), keep=("before", "after"))
+    return check_invoices(cleaned).where(F.size("reasons") == 0).select(*INVOICE_COLUMNS, "before", "after").sortWithinPartitions(
+        "client_id", "client_name", "shipment_type", "invoice_date")
+
+
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The facts that differ between two fact tables, one row per invoice and client.
 

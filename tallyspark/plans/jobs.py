@@ -346,8 +346,15 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str,
     """Store the facts known at ``cutoff``, refresh them from all files and return
     every fact that was added, removed or changed."""
     p, root = _p(spark, data_dir), warehouse_for(spark, data_dir)
-    write_snapshot(p.restricted_to_files(p.files_modified(at_or_before=cutoff)).facts, f"{root}/refreshed_facts")
-    return refresh_facts(spark, p.facts, f"{root}/refreshed_facts", f"{root}/fact_changes")
+    known = p.files_modified(at_or_before=cutoff)
+    invoices = store_table(restatement.invoices_before_and_after(p.invoices.scanned, known), data_dir, "invoices_before_and_after")
+
+    def facts_of(load: BillingPipeline, when: str) -> DataFrame:
+        clients = store_table(load.clients.golden, data_dir, f"golden_clients_{when}")
+        return build_facts(invoices.where(when), clients, p.rates, facts.with_fact_ids_in_place)
+
+    write_snapshot(facts_of(p.restricted_to_files(known), "before"), f"{root}/refreshed_facts")
+    return refresh_facts(spark, facts_of(p, "after"), f"{root}/refreshed_facts", f"{root}/fact_changes")
 
 
 def cost_development_by_closing(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2023, 10, 10),

@@ -118,9 +118,12 @@ def _passthrough(names: Column, layout: Column, canonical: tuple[str, ...],
 
 
 def detect_layouts(landing_files: DataFrame) -> DataFrame:
-    """Layout of each client or invoice CSV file, read from its header line."""
-    m = source_manifest(landing_files).where(F.col("kind").isin("clients_csv", "invoices_csv"))
-    files = m.join(landing_files.select("path", "header_line"), "path", "left")
+    """Layout of each client or invoice CSV file, read from its header line.
+
+    No join or window stands in between, so Spark knows how small the result is
+    and broadcasts it to the feeds instead of shuffling them by file.
+    """
+    files = landing_files.withColumn("kind", source_kind(F.col("path"))).where(F.col("kind").isin("clients_csv", "invoices_csv"))
     is_inv = F.col("kind") == "invoices_csv"
     readable = F.col("header_line").isNotNull() & (F.col("size_bytes") != 0)
     client_names = _header_names(F.col("header_line"), invoice=False)

@@ -1,8 +1,10 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from tallyspark.operators import analytics, matching
-from tallyspark.operators.facts import FACT_COLUMNS, RateSheet, with_fact_ids
+from tallyspark.operators.facts import FACT_COLUMNS, RateSheet, with_fact_ids, with_fact_ids_in_place
 from tallyspark.plans import jobs
 from tallyspark.plans.storage import current_snapshot, read_snapshot, warehouse_for, write_snapshot
 from tests.conftest import data_dir
@@ -62,6 +64,14 @@ def test_fact_ids_stay_unique_when_hashes_collide(spark):
     assert with_fact_ids(facts).columns == ["fact_id", *FACT_COLUMNS]
 
 
+@pytest.mark.parametrize("place_bits", [20, 56, 62])
+def test_fact_ids_are_the_same_without_moving_the_facts(spark, place_bits):
+    facts = spark.createDataFrame([fact(f"C{i % 7}" if i % 5 else None, f"I{i}", i) for i in range(100)], FACTS)
+    found = with_fact_ids_in_place(facts, place_bits)
+    assert found.columns == ["fact_id", *FACT_COLUMNS]
+    assert sorted(found.collect(), key=repr) == sorted(with_fact_ids(facts, place_bits).collect(), key=repr)
+
+
 def test_a_stop_while_publishing_keeps_the_old_table(spark, tmp_path):
     table = str(tmp_path / "t")
     write_snapshot(spark.range(3), table)

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators.facts import FACT_COLUMNS
+from tallyspark.operators.normalize import INVOICE_COLUMNS
+from tallyspark.operators.restatement import invoices_before_and_after
 from tallyspark.plans import jobs
 from tallyspark.plans.pipeline import BillingPipeline
 from tallyspark.plans.storage import current_snapshot, read_snapshot
@@ -36,6 +38,18 @@ def test_changes_lead_from_the_old_facts_to_the_new(spark, name):
     assert {(r.invoice_id, r.client_id): (r.change, r.changed_columns, r.old_cost, r.new_cost) for r in rows} == expected
 
 
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_one_pass_over_the_feeds_gives_the_invoices_of_both_loads(spark, name):
+    p = BillingPipeline(spark, data_dir(name))
+    known = p.files_modified(at_or_before=CUTOFF)
+    both = invoices_before_and_after(p.invoices.scanned, known)
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    for when, load in (("before", p.restricted_to_files(known)), ("after", p)):
+        expected = load.invoices.invoices.select(*INVOICE_COLUMNS).collect()
+        assert sorted(both.where(when).select(*INVOICE_COLUMNS).collect(), key=repr) == sorted(expected, key=repr) != []
+
+
 def test_a_repeated_refresh_changes_nothing(spark, tmp_path):
     p = BillingPipeline(spark, data_dir("odd"))
     table, log = f"{tmp_path}/facts", f"{tmp_path}/log"

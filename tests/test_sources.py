@@ -2,6 +2,9 @@ import datetime as dt
 
 from tallyspark.sources.documents import extract_document_records
 from tallyspark.sources.manifest import detect_layouts, skipped_source_files, source_manifest
+from tallyspark.sources.scan import scan_invoices
+from tallyspark.sources.tables import FeedTables
+from tests.conftest import data_dir
 
 LISTING = "path string, size_bytes long, modified_at timestamp, header_line string"
 T = dt.datetime(2025, 1, 1)
@@ -70,3 +73,16 @@ def test_document_records(spark):
     # break; the final id has too few lines after it.
     assert rows == [("d.pdf", 1, "C00001", "C00002", "active", "2020-01-01"),
                     ("d.pdf", 2, "C00006", "Six\tCo", "C00003", "Third Co")]
+
+
+def test_invoice_rows_find_their_amount_column_without_a_shuffle(spark):
+    t = FeedTables.load(spark, data_dir("sf0.001"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "256k")
+    try:
+        scanned = scan_invoices(t.landing_files, t.invoice_feed_v1, t.invoice_feed_v2, t.invoice_feed_v3)
+        plan = scanned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
