@@ -121,18 +121,21 @@ def with_fact_ids(facts: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
         (F.shiftleft("_bucket", place_bits) + place).alias("fact_id"), *facts.columns)
 
 
-def with_fact_ids_in_place(facts: DataFrame, place_bits: int = PLACE_BITS) -> DataFrame:
+def with_fact_ids_in_place(facts: DataFrame, place_bits: int = PLACE_BITS,
+                           keep: Callable[[DataFrame], DataFrame] = F.broadcast) -> DataFrame:
     """The same ids as ``with_fact_ids``, for facts that are cheap to read again.
 
     Nearly every fact is alone with the high bits of its hash. Only these bits are
     shuffled, to find the few that facts share; the facts stay where they are.
+    ``keep`` gets the small tables that the facts are joined to. One that stores
+    them lets Spark choose the joins by their real size.
     """
     bucket = F.shiftright(F.xxhash64("invoice_id", "client_id"), place_bits)
     keys = facts.select("invoice_id", "client_id", bucket.alias("_bucket"))
-    shared = keys.groupBy("_bucket").count().where("count > 1")
-    placed = with_fact_ids(keys.join(F.broadcast(shared), "_bucket", "left_semi").select("invoice_id", "client_id"), place_bits)
-    placed = placed.select("fact_id", F.col("invoice_id").alias("_invoice"), F.col("client_id").alias("_client"))
-    found = facts.join(F.broadcast(placed), (F.col("invoice_id") == F.col("_invoice")) & F.col("client_id").eqNullSafe(F.col("_client")), "left")
+    shared = keep(keys.groupBy("_bucket").count().where("count > 1"))
+    placed = with_fact_ids(keys.join(shared, "_bucket", "left_semi").select("invoice_id", "client_id"), place_bits)
+    placed = keep(placed.select("fact_id", F.col("invoice_id").alias("_invoice"), F.col("client_id").alias("_client")))
+    found = facts.join(placed, (F.col("invoice_id") == F.col("_invoice")) & F.col("client_id").eqNullSafe(F.col("_client")), "left")
     return found.select(F.coalesce("fact_id", F.shiftleft(bucket, place_bits)).alias("fact_id"), *facts.columns)
 
 

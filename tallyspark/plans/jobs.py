@@ -503,8 +503,18 @@ def client_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_cost_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store cost, invoices and clients for every mix of month, type, tier and status."""
-    stored = store_table(_p(spark, data_dir).facts, data_dir, "invoice_facts")
+    """Store cost, invoices and clients for every mix of month, type, tier and status.
+
+    The facts are stored before they get their ids, so that these are given in place
+    instead of in a shuffle of all facts.
+    """
+    p = _p(spark, data_dir)
+
+    def with_ids(rows: DataFrame) -> DataFrame:
+        return facts.with_fact_ids_in_place(store_table(rows, data_dir, "facts_without_ids"),
+                                            keep=lambda few: store_table(few, data_dir, "shared_fact_ids"))
+
+    stored = store_table(build_facts(p.invoices.invoices, p.clients.golden, p.rates, with_ids), data_dir, "invoice_facts")
     return store_table(dashboard.dashboard_cost_cube(stored), data_dir, "dashboard_cost_cube")
 
 

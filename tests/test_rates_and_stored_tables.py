@@ -72,6 +72,30 @@ def test_fact_ids_are_the_same_without_moving_the_facts(spark, place_bits):
     assert sorted(found.collect(), key=repr) == sorted(with_fact_ids(facts, place_bits).collect(), key=repr)
 
 
+@pytest.mark.parametrize("place_bits", [20, 62])
+def test_tables_of_shared_fact_ids_can_be_stored(spark, tmp_path, place_bits):
+    facts = spark.createDataFrame([fact(f"C{i % 7}" if i % 5 else None, f"I{i}", i) for i in range(100)], FACTS)
+    stored = []
+
+    def keep(few):
+        stored.append(spark.read.schema(few.schema).parquet(write_snapshot(few, str(tmp_path / f"t{len(stored)}"))))
+        return stored[-1]
+
+    found = with_fact_ids_in_place(facts, place_bits, keep)
+    assert "ResolvedHint" not in found._jdf.queryExecution().analyzed().toString()
+    assert sorted(found.collect(), key=repr) == sorted(with_fact_ids(facts, place_bits).collect(), key=repr)
+    assert [t.count() > 0 for t in stored] == [place_bits == 62] * 2
+
+
+def test_the_cost_cube_numbers_its_facts_where_they_are(spark):
+    odd = data_dir("odd")
+    expected = sorted(jobs.fact_table_build(spark, odd).collect(), key=repr)
+    jobs.dashboard_cost_cube(spark, odd)
+    facts, shared = (read_snapshot(spark, f"{warehouse_for(spark, odd)}/{t}") for t in ("invoice_facts", "shared_fact_ids"))
+    assert sorted(facts.collect(), key=repr) == expected
+    assert shared.count() == 0
+
+
 def test_a_stop_while_publishing_keeps_the_old_table(spark, tmp_path):
     table = str(tmp_path / "t")
     write_snapshot(spark.range(3), table)
