ranked_report_slices: match and price the invoices once for all four analyses

Symptom: ranked_report_slices read its shuffled data four times: each of the four analyses sorted, cleaned, matched and priced all invoices for itself.
Evidence: over 3.7 million feed rows (0.07 GB) four stages each read the same 219 MB of shuffled feed rows, 889 MB in all, and took most of the time.
Fix: the facts are stored once, with the six columns that the analyses need, and all four read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1708 -> 929 s, shuffle 2.57 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.46 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 404 -> 403 MB; at 6 GB of input CPU 8165 -> 4036 s, shuffle 17.45 -> 14.52 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 10.30 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1671 -> 817 s, shuffle 2.52 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.45 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 404 -> 403 MB.

@@ -524,12 +524,17 @@ def monthly_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_report_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbered, capped slices of the four analyses."""
+    """Numbered, capped slices of the four analyses.
+
+    All four read the same facts, which are stored once with the columns that they need.
+    """
     p = _p(spark, data_dir)
+    stored = store_table(p.facts.select("client_id", "client_name", "client_status", "invoice_date", "shipment_type", "calculated_cost"),
+                         data_dir, "report_facts")
     return analytics.ranked_report_slices(
-        analytics.top_clients(p.facts, 5), analytics.month_over_month_growth(p.facts, 20),
-        analytics.discount_scenario(p.facts, p.rates, 10),
-        analytics.express_reclassification(p.facts, p.rates))
+        analytics.top_clients(stored, 5), analytics.month_over_month_growth(stored, 20),
+        analytics.discount_scenario(stored, p.rates, 10),
+        analytics.express_reclassification(stored, p.rates))
 
 
 def approx_monthly_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyspark.operators import analytics
 from tallyspark.plans import jobs
 from tallyspark.plans.pipeline import BillingPipeline
+from tests.compare import diff_rows
 from tests.conftest import data_dir
 
 
@@ -130,3 +131,14 @@ def test_report_analyses_over_facts(spark, odd):
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     slices = jobs.ranked_report_slices(spark, odd).collect()
     assert {r.section for r in slices} <= {"q1", "q2", "q3", "q4"}
+
+
+def test_report_slices_load_the_feeds_once(spark, odd):
+    p = BillingPipeline(spark, odd)
+    expected = analytics.ranked_report_slices(
+        analytics.top_clients(p.facts, 5), analytics.month_over_month_growth(p.facts, 20),
+        analytics.discount_scenario(p.facts, p.rates, 10), analytics.express_reclassification(p.facts, p.rates))
+    slices = jobs.ranked_report_slices(spark, odd)
+    assert slices.schema == expected.schema
+    assert diff_rows(slices.collect(), expected.collect()) == ""
+    assert not [f for f in slices.inputFiles() if "_feed_" in f]
