@@ -37,8 +37,8 @@ def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None)
     of a load, plus its stored facts ('facts'). Missing ones are computed
     and checkpointed to the shared checkpoint folder, so every count below
     reads them once instead of recomputing the load per count. Scans are
-    counted together with their amount failures; unreadable dates are
-    counted once per distinct text.
+    counted together with their amount failures and missing ids; unreadable
+    dates are counted once per distinct text.
     """
     stored = dict(stored or {})
     c, i = p.clients, p.invoices
@@ -79,15 +79,17 @@ def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None)
         F.count_if(F.size("reasons") > 0).alias("rejected"),
         F.count_if(F.size("reasons") == 0).alias("loaded"),
         F.count_if((F.size("reasons") == 0) & F.col("invoice_date").isNull()).alias("no_date"))
+    # Rows without an invoice id are kept by the per-file step and all rejected,
+    # so they count for both stages; the last step adds up the counts of a stage.
     parts = [
         rows(client_scan, [("client_rows_read", "read")]),
         rows(client_deduped.agg(F.count(F.lit(1)).alias("n")), [("client_rows_file_deduped", "n")]),
         rows(entity_counts, [("clients_merged", "merged"), ("clients_rejected", "rejected"),
                              ("clients_loaded", "loaded")]),
-        rows(invoice_scan, [("invoice_rows_read", "read"), ("amounts_failed", "bad_amounts")]),
-        rows(invoice_deduped.agg(F.count(F.lit(1)).alias("n")), [("_invoice_keys", "n")]),
-        rows(invoice_scan, [("_invoice_no_id", "no_id")]),
-        rows(candidate_counts, [("invoices_loaded", "loaded"), ("_invoice_kept_rejected", "rejected"),
+        rows(invoice_scan, [("invoice_rows_read", "read"), ("amounts_failed", "bad_amounts"),
+                            ("invoice_rows_file_deduped", "no_id"), ("invoices_rejected", "no_id")]),
+        rows(invoice_deduped.agg(F.count(F.lit(1)).alias("n")), [("invoice_rows_file_deduped", "n")]),
+        rows(candidate_counts, [("invoices_loaded", "loaded"), ("invoices_rejected", "rejected"),
                                 ("facts_rejected", "no_date")]),
         rows(facts.agg(F.count(F.lit(1)).alias("n")), [("facts", "n")]),
         rows(bad_dates, [("dates_unparsed", "unreadable")]),
@@ -95,12 +97,4 @@ def stage_counts(p: BillingPipeline, stored: dict[str, DataFrame] | None = None)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    # Rows without an invoice id are kept by the per-file step and all
-    # rejected; fold the helper counts into their stages.
-    stage = (F.when(F.col("stage").isin("_invoice_keys", "_invoice_no_id"), F.lit("invoice_rows_file_deduped"))
-             .when(F.col("stage").isin("_invoice_kept_rejected", "_invoice_no_id_rejected"),
-                   F.lit("invoices_rejected"))
-             .otherwise(F.col("stage")))
-    no_id_rejected = rows(invoice_scan, [("_invoice_no_id_rejected", "no_id")])
-    return out.unionByName(no_id_rejected).groupBy(stage.alias("stage")).agg(
-        F.sum("row_count").cast("long").alias("row_count"))
+    return out.groupBy("stage").agg(F.sum("row_count").cast("long").alias("row_count"))

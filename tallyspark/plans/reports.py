@@ -88,19 +88,13 @@ def full_load(p: BillingPipeline, warehouse: str, run_time: dt.datetime | None =
                   lambda: store("month_over_month_growth", lambda: analytics.month_over_month_growth(facts)),
                   lambda: store("discount_scenario", lambda: analytics.discount_scenario(facts, p.rates)),
                   lambda: store("express_reclassification", lambda: analytics.express_reclassification(facts, p.rates))]
-    _concurrently(*tasks)
+    counts, *_ = _concurrently(*tasks)
     journal.finish()
 
-    counts = [("clients", master), ("invoices", invoices)]
-    if facts is not None:
-        counts.append(("invoice_facts", facts))
-    out = None
-    for name, df in counts:
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        out = row if out is None else out.unionByName(row)
-    if facts is None:
-        out = out.unionByName(spark.createDataFrame([("invoice_facts", 0)], "table_name string, row_count long"))
-    return out
+    # The stages were counted above; only the client master was not.
+    table_name = F.when(F.col("stage") == "invoices_loaded", "invoices").when(F.col("stage") == "facts", "invoice_facts")
+    loaded = counts.select(table_name.alias("table_name"), "row_count").where("table_name IS NOT NULL")
+    return master.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("clients").alias("table_name"), "row_count").unionByName(loaded)
 
 
 def _concurrently(*steps):

@@ -1,11 +1,12 @@
 import datetime as dt
+import re
 import tempfile
 from dataclasses import replace
 
 import pytest
 
-from tallyspark.plans import jobs, storage
-from tallyspark.plans.pipeline import BillingPipeline
+from tallyspark.plans import jobs, metrics, storage
+from tallyspark.plans.pipeline import CLIENT_FEEDS, INVOICE_FEEDS, BillingPipeline
 from tallyspark.plans.reports import analysis_report, facts_by_month_export, full_load
 from tallyspark.plans.storage import read_snapshot
 from tests.conftest import data_dir
@@ -94,3 +95,34 @@ def test_rows_of_unlisted_files_are_loaded(spark):
     out = {r.table_name: r.row_count for r in full_load(
         BillingPipeline(spark, tables=replace(p.tables, landing_files=fewer)), tempfile.mkdtemp(prefix="warehouse-few-")).collect()}
     assert out["invoices"] == jobs.invoice_load(spark, data_dir("odd")).count()
+
+
+def test_the_load_reports_the_counts_that_it_took(spark):
+    folder, warehouse = data_dir("odd"), tempfile.mkdtemp(prefix="warehouse-counts-")
+    load = full_load(BillingPipeline(spark, folder), warehouse)
+    assert not [f for f in load.inputFiles() if "/invoices/" in f or "/invoice_facts/" in f]
+    assert {tuple(r) for r in load.collect()} == {
+        (t, read_snapshot(spark, f"{warehouse}/{t}").count()) for t in ("clients", "invoices", "invoice_facts")}
+
+
+def test_a_load_without_feed_rows_counts_nothing(spark):
+    p = BillingPipeline(spark, data_dir("odd"))
+    empty = {n: getattr(p.tables, n).limit(0) for n in (*INVOICE_FEEDS, *CLIENT_FEEDS)}
+    warehouse = tempfile.mkdtemp(prefix="warehouse-empty-")
+    out = {r.table_name: r.row_count for r in full_load(BillingPipeline(spark, tables=replace(p.tables, **empty)), warehouse).collect()}
+    assert out == {"clients": p.tables.client_master.count(), "invoices": 0, "invoice_facts": 0}
+    assert {r.row_count for r in read_snapshot(spark, f"{warehouse}/stage_counts").collect()} == {0}
+
+
+def test_stage_counts_scan_the_feeds_once_per_kind_of_count(spark):
+    p = BillingPipeline(spark, data_dir("odd"))
+    stored = {"client_entities": p.clients.checked, "invoice_candidates": p.invoices.kept_checked, "facts": p.facts}
+    counts = metrics.stage_counts(p, {k: spark.createDataFrame([], df.schema) for k, df in stored.items()})
+    scans = re.findall(r"FileScan parquet \[[^\]]*(?:invoice_uid|issued_on|amount_usd)", counts._jdf.queryExecution().executedPlan().toString())
+    assert len(scans) == 3  # rows with their ids and amounts, ids per file, dates
+    found, rows = {r.stage: r.row_count for r in counts.collect()}, p.invoices.scanned
+    without_id = rows.where("invoice_id IS NULL").count()
+    assert without_id > 0
+    assert found["invoice_rows_read"] == rows.count()
+    assert found["invoices_rejected"] == without_id
+    assert found["invoice_rows_file_deduped"] == p.invoices.file_deduped.count()
